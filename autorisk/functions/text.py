@@ -52,7 +52,7 @@ def parse_integer(col: Column, kind: str = "int") -> Column:
 
 def parse_yyyymmdd(col: Column) -> Column:
     """'YYYYMMDD' text naming a real calendar date as a date, else null."""
-    return F.when(col.rlike(r"^[0-9]{8}$"), F.try_to_date(col, F.lit("yyyyMMdd")))
+    return F.when(col.rlike(r"^[0-9]{8}$"), F.try_to_date(col, "yyyyMMdd"))
 
 
 @lru_cache(maxsize=1)
