@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from autorisk.operators.stats import scalar_struct
+from autorisk.operators.stats import materialize, scalar_struct
 
 SAMPLE_POINTS = 4096
 BLOCK_ROWS = 2048
@@ -32,7 +32,7 @@ def standardize(df: DataFrame, keys: list[str], features: list[str], out: str =
     """Median-filled (infinities first nulled) z-scores with the population deviation; 0 for a constant."""
     finite = {f: F.when(~(F.isnan(F.col(f)) | (F.abs(F.col(f)) == float("inf"))), F.col(f).cast("double"))
               for f in features}
-    base = df.select(*keys, *[c.alias(f) for f, c in finite.items()])
+    base = materialize(df.select(*keys, *[c.alias(f) for f, c in finite.items()]))
     med = scalar_struct(base, **{f: F.median(f) for f in features})
     filled = base.select(*keys, *[F.coalesce(F.col(f), med[f]).alias(f) for f in features])
     mom = scalar_struct(filled, **{f: F.struct(F.avg(f).alias("m"), F.stddev_pop(f).alias("s")) for f in features})
@@ -228,8 +228,9 @@ def silhouettes(points: DataFrame, feature_col: str, labels_col: str, id_col: st
     """
     n = points.count()
     blocks = max(1, math.ceil(n / block_rows))
-    pts = points.select(F.col(id_col).alias("_pid"), F.col(feature_col).alias("_f"), F.col(labels_col).alias("_l"),
-                        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("_b"))
+    pts = materialize(points.select(
+        F.col(id_col).alias("_pid"), F.col(feature_col).alias("_f"), F.col(labels_col).alias("_l"),
+        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("_b")))
     left = pts.select("*", F.explode(F.sequence(F.col("_b"), F.lit(blocks - 1))).alias("_j")).select(
         (F.col("_b") * blocks + F.col("_j")).alias("_pair"), "_pid", "_f", "_l")
     right = pts.select("*", F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_i")).select(

@@ -98,7 +98,7 @@ def vehicle_scores(aggregates: DataFrame, families: DataFrame) -> DataFrame:
     weights = family_weights(families)
     component_risk = sum((F.col(f) * weights[f] for f in FAMILIES), F.lit(0.0))
     scored = score_vehicles(aggregates, CORE_WEIGHTS, component_risk, CORE_DECISION)
-    return scored.select(*SCORE_COLUMNS)
+    return materialize(scored.select(*SCORE_COLUMNS))
 
 
 EXPLORATORY_COLUMNS = KEYS + ["total_complaints"] + FILLED_MEASURES + ["top_issue"] + [
@@ -111,4 +111,4 @@ def exploratory_scores(clean: DataFrame) -> DataFrame:
     """Exploratory scoring: full-path top issue, no family term, no median fill."""
     agg = materialize(clean.groupBy(*KEYS).agg(*_measures("COMPDESC")))
     scored = score_vehicles(agg, EXPLORATORY_WEIGHTS, None, EXPLORATORY_DECISION)
-    return scored.select(*EXPLORATORY_COLUMNS)
+    return materialize(scored.select(*EXPLORATORY_COLUMNS))

@@ -92,7 +92,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 
 
 def _diagnostic_sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sweep]:
-    scores = materialize(vehicle_scores(spark, data_dir))
+    scores = vehicle_scores(spark, data_dir)
     points = feature_points(scores, CLUSTER_FEATURES)
     return scores, sweep(points, candidate_ks(points.count()))
 
@@ -205,7 +205,7 @@ def vehicle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stand_in_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = materialize(vehicle_scores(spark, data_dir))
+    scores = vehicle_scores(spark, data_dir)
     points = feature_points(scores, CLUSTER_FEATURES)
     assigned = segments.stand_in_segments(scores).select(*KEYS, "cluster_id")
     return points.join(assigned, KEYS)
@@ -237,7 +237,7 @@ def approx_silhouette(spark: SparkSession, data_dir: str, max_sample: int = 2000
 
 
 def _exploratory_sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sweep]:
-    scores = materialize(exploratory_scores(spark, data_dir))
+    scores = exploratory_scores(spark, data_dir)
     points = feature_points(scores, EXPLORATORY_FEATURES)
     return scores, sweep(points, list(range(2, 10)))
 

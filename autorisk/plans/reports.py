@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from autorisk.functions import rules
 from autorisk.operators import brands, reports, segments
-from autorisk.operators.stats import materialize
 from autorisk.plans.scoring import vehicle_scores
 from autorisk.sources.tables import read_table
 
@@ -20,8 +19,8 @@ KEYS = ["MAKETXT", "MODELTXT", "YEARTXT"]
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicle scores, stored once so that the several reads of a report share them."""
-    return materialize(vehicle_scores(spark, data_dir))
+    """Vehicle scores (stored once by the scoring job, so several reads share them)."""
+    return vehicle_scores(spark, data_dir)
 
 
 def brand_ranking(spark: SparkSession, data_dir: str, min_complaints: int = 30) -> DataFrame:
