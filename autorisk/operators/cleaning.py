@@ -45,8 +45,8 @@ def attach_family(df: DataFrame, families: DataFrame) -> DataFrame:
             .drop("_component", "_family"))
 
 
-def clean_complaints(prepared: DataFrame, families: DataFrame) -> DataFrame:
-    """Core cleaning: normalise text and flags, drop unusable rows, clamp, map families."""
+def usable_complaints(prepared: DataFrame) -> DataFrame:
+    """Core cleaning up to (not including) the clamp: normalised, filtered, negatives nulled."""
     cols = prepared.columns
     norm = {c: F.upper(strip_space(F.col(c))) for c in TEXT_COLUMNS if c in cols}
     norm["CRASH"] = decode_flag(F.col("CRASH"))
@@ -67,7 +67,13 @@ def clean_complaints(prepared: DataFrame, families: DataFrame) -> DataFrame:
         "OCCURENCES": F.when(F.col("OCCURENCES") >= 0, F.col("OCCURENCES")),
         "AGE": F.when(F.col("AGE") >= 0, F.col("AGE")),
     })
-    df = winsorize(df, ["MILES", "OCCURENCES"])
+    return df
+
+
+def clean_complaints(prepared: DataFrame, families: DataFrame) -> DataFrame:
+    """Core cleaning: normalise text and flags, drop unusable rows, clamp, map families."""
+    cols = prepared.columns
+    df = winsorize(usable_complaints(prepared), ["MILES", "OCCURENCES"])
     df = df.withColumn("OCCURENCES", F.coalesce(F.col("OCCURENCES"), F.lit(1.0)))
     df = attach_family(df, families)
     return df.select(*cols, "compdesc_clean", "compdesc_lvl1", "component_family")
