@@ -1,10 +1,17 @@
-"""DuckDB SQL stating exactly what several jobs return, used to test them.
-
-Each constant reads the input tables as views named after them.
-"""
+"""Reference SQL of the jobs whose result SQL can state exactly, by job name."""
 
 from __future__ import annotations
 
+from autorisk.plans import sql_scoring as s
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    return {
+        "clean_complaints": s.CLEAN_COMPLAINTS_SQL,
+        "vehicle_aggregates": s.VEHICLE_AGGREGATES_SQL,
+        "vehicle_scores": s.VEHICLE_SCORES_SQL,
+        "riskiest_vehicles": s.RISKIEST_VEHICLES_SQL,
+        "safest_vehicles": s.SAFEST_VEHICLES_SQL,
+        "decision_shares": s.DECISION_SHARES_SQL,
+        "make_year_risk_trend": s.MAKE_YEAR_RISK_TREND_SQL,
+    }
