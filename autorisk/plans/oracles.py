@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from autorisk.plans import sql_reports as r
 from autorisk.plans import sql_scoring as s
 
 
@@ -14,4 +15,23 @@ def oracle_queries() -> dict[str, str]:
         "safest_vehicles": s.SAFEST_VEHICLES_SQL,
         "decision_shares": s.DECISION_SHARES_SQL,
         "make_year_risk_trend": s.MAKE_YEAR_RISK_TREND_SQL,
+        "brand_ranking": r.BRAND_RANKING_SQL,
+        "best_brands": r.BEST_BRANDS_SQL,
+        "brand_rankings_by_threshold": r.BRAND_RANKINGS_BY_THRESHOLD_SQL,
+        "brand_average_gap": r.BRAND_AVERAGE_GAP_SQL,
+        "brand_peer_ratio": r.BRAND_PEER_RATIO_SQL,
+        "cluster_profiles": r.CLUSTER_PROFILES_SQL,
+        "subcluster_profiles": r.SUBCLUSTER_PROFILES_SQL,
+        "rule_cluster_labels": r.RULE_CLUSTER_LABELS_SQL,
+        "extreme_clusters": r.EXTREME_CLUSTERS_SQL,
+        "attach_segment_labels": r.ATTACH_SEGMENT_LABELS_SQL,
+        "issue_patterns": r.ISSUE_PATTERNS_SQL,
+        "inspection_checklist": r.INSPECTION_CHECKLIST_SQL,
+        "vehicle_summary_cards": r.VEHICLE_SUMMARY_CARDS_SQL,
+        "lookup_vehicle": r.LOOKUP_VEHICLE_SQL,
+        "compare_vehicles": r.COMPARE_VEHICLES_SQL,
+        "comparison_long": r.COMPARISON_LONG_SQL,
+        "risk_profile_axes": r.RISK_PROFILE_AXES_SQL,
+        "family_share_rows": r.FAMILY_SHARE_ROWS_SQL,
+        "vehicle_catalog": r.VEHICLE_CATALOG_SQL,
     }
