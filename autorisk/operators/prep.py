@@ -67,9 +67,14 @@ def scope_and_dedup(parsed: DataFrame, scope_lists: DataFrame) -> DataFrame:
 
 
 def keep_one_per_narrative(df: DataFrame, columns: list[str], copies: bool = False) -> DataFrame:
-    """One row per non-null exact narrative, the record with the most specific component."""
-    key = preference_key(F.col("COMPDESC_len"), F.col("CMPLID"), F.col("LDATE"), F.col("loaded_at"))
+    """One row per non-null exact narrative, the record with the most specific component.
+
+    Records that tie on every preference (copies with different contents) are
+    settled by their kept values in column order, nulls first, so reruns agree.
+    """
     payload = F.struct(*[F.col(c) for c in columns if c != "CDESCR"])
+    key = F.struct(preference_key(F.col("COMPDESC_len"), F.col("CMPLID"), F.col("LDATE"), F.col("loaded_at")),
+                   payload)
     aggs = [F.min_by(payload, key).alias("_row")]
     if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))

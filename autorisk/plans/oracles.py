@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from autorisk.plans import sql_prepare as p
 from autorisk.plans import sql_reports as r
 from autorisk.plans import sql_scoring as s
 
@@ -34,4 +35,24 @@ def oracle_queries() -> dict[str, str]:
         "risk_profile_axes": r.RISK_PROFILE_AXES_SQL,
         "family_share_rows": r.FAMILY_SHARE_ROWS_SQL,
         "vehicle_catalog": r.VEHICLE_CATALOG_SQL,
+        "component_frequencies": s.COMPONENT_FREQUENCIES_SQL,
+        "family_shares_by_make": s.FAMILY_SHARES_BY_MAKE_SQL,
+        "numeric_summary": s.NUMERIC_SUMMARY_SQL,
+        "measure_histograms": s.MEASURE_HISTOGRAMS_SQL,
+        "parse_complaint_dump": p.PARSE_COMPLAINT_DUMP_SQL,
+        "column_null_profile": p.COLUMN_NULL_PROFILE_SQL,
+        "duplicate_report": p.DUPLICATE_REPORT_SQL,
+        "scope_and_dedup_complaints": p.SCOPE_AND_DEDUP_COMPLAINTS_SQL,
+        "dedup_narratives": p.DEDUP_NARRATIVES_SQL,
+        "oldest_complaints": p.OLDEST_COMPLAINTS_SQL,
+        "narrative_batches": p.NARRATIVE_BATCHES_SQL,
+        "write_prepared_csv": p.WRITE_PREPARED_CSV_SQL,
+        "quarantine_bad_complaints": p.QUARANTINE_BAD_COMPLAINTS_SQL,
+        "raw_to_vehicle_scores": p.RAW_TO_VEHICLE_SCORES_SQL,
+        "exploratory_scores": p.EXPLORATORY_SCORES_SQL,
+        "incident_rates": p.INCIDENT_RATES_SQL,
+        "issues_by_make": p.ISSUES_BY_MAKE_SQL,
+        "language_shares": p.LANGUAGE_SHARES_SQL,
+        "measure_correlations": p.MEASURE_CORRELATIONS_SQL,
+        "risk_correlation_ranking": p.RISK_CORRELATION_RANKING_SQL,
     }

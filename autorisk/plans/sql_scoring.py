@@ -14,14 +14,29 @@ def _strip(col: str) -> str:
     return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
-CLEAN_COMPLAINTS_SQL = f"""
+_EXTRACT_COLUMNS = ["CMPLID", "MAKETXT", "MODELTXT", "YEARTXT", "CRASH", "FAILDATE", "FIRE", "INJURED", "DEATHS",
+                    "COMPDESC", "MILES", "OCCURENCES", "CDESCR", "PROD_TYPE", "MEDICAL_ATTN", "VEHICLES_TOWED_YN",
+                    "AGE", "COMPDESC_len", "LANG"]
+
+
+def clean_sql(source: str, columns: list[str]) -> str:
+    """Core cleaning of prepared complaints given as SQL with the listed columns."""
+    def out(c: str) -> str:
+        if c == "MILES":
+            return "CASE WHEN k.MILES < m_lo THEN m_lo WHEN k.MILES > m_hi THEN m_hi ELSE k.MILES END AS MILES"
+        if c == "OCCURENCES":
+            return ("coalesce(CASE WHEN k.OCCURENCES < o_lo THEN o_lo WHEN k.OCCURENCES > o_hi THEN o_hi "
+                    "ELSE k.OCCURENCES END, 1.0) AS OCCURENCES")
+        return f"k.{c}"
+
+    return f"""
 WITH src AS (
   SELECT * REPLACE (
     upper({_strip('MAKETXT')}) AS MAKETXT, upper({_strip('MODELTXT')}) AS MODELTXT,
     upper({_strip('COMPDESC')}) AS COMPDESC, upper({_strip('CDESCR')}) AS CDESCR,
     CASE CRASH WHEN 'Y' THEN 1 WHEN 'N' THEN 0 END AS CRASH,
     CASE FIRE WHEN 'Y' THEN 1 WHEN 'N' THEN 0 END AS FIRE)
-  FROM complaint_extract
+  FROM ({source})
 ), kept AS (
   SELECT * REPLACE (
       CASE WHEN MILES >= 0 THEN MILES END AS MILES,
@@ -39,15 +54,14 @@ WITH src AS (
          quantile_cont(OCCURENCES, 0.01) AS o_lo, quantile_cont(OCCURENCES, 0.99) AS o_hi
   FROM kept
 )
-SELECT k.CMPLID, k.MAKETXT, k.MODELTXT, k.YEARTXT, k.CRASH, k.FAILDATE, k.FIRE, k.INJURED, k.DEATHS, k.COMPDESC,
-  CASE WHEN k.MILES < m_lo THEN m_lo WHEN k.MILES > m_hi THEN m_hi ELSE k.MILES END AS MILES,
-  coalesce(CASE WHEN k.OCCURENCES < o_lo THEN o_lo WHEN k.OCCURENCES > o_hi THEN o_hi ELSE k.OCCURENCES END, 1.0)
-    AS OCCURENCES,
-  k.CDESCR, k.PROD_TYPE, k.MEDICAL_ATTN, k.VEHICLES_TOWED_YN, k.AGE, k.COMPDESC_len, k.LANG,
+SELECT {", ".join(out(c) for c in columns)},
   k.compdesc_clean, k.compdesc_lvl1, coalesce(f.family, 'otros') AS component_family
 FROM kept k CROSS JOIN bounds LEFT JOIN component_families f ON k.compdesc_lvl1 = f.component
 """
 
+
+CLEAN_COMPLAINTS_SQL = clean_sql("SELECT * FROM complaint_extract", _EXTRACT_COLUMNS)
+
 _FAMILIES = ["seguridad_pasiva", "seguridad_activa_control", "propulsion_electrico_termico",
              "asistencia_visibilidad", "otros"]
 _FILLED = ["avg_age", "median_miles", "avg_occurrences", "crash_rate", "fire_rate", "injured_rate",
@@ -156,3 +170,45 @@ SELECT MAKETXT, YEARTXT, count(*) AS vehicles, sum(total_complaints) AS total_co
   avg(CASE WHEN decision = 'Recomendado' THEN 1.0 ELSE 0.0 END) AS recommended_share
 FROM ({VEHICLE_SCORES_SQL}) GROUP BY MAKETXT, YEARTXT
 """
+
+_MEASURES = ["INJURED", "DEATHS", "MILES", "OCCURENCES", "AGE"]
+
+COMPONENT_FREQUENCIES_SQL = f"""
+SELECT compdesc_lvl1, component_family, complaints, complaints / sum(complaints) OVER () AS share,
+  CAST(row_number() OVER (ORDER BY complaints DESC, compdesc_lvl1) AS INTEGER) AS position
+FROM (SELECT compdesc_lvl1, component_family, count(*) AS complaints FROM ({CLEAN_COMPLAINTS_SQL})
+      GROUP BY compdesc_lvl1, component_family)
+"""
+
+FAMILY_SHARES_BY_MAKE_SQL = f"""
+SELECT MAKETXT, count(*) AS complaints,
+  {", ".join(f"avg(CASE WHEN component_family = '{f}' THEN 1.0 ELSE 0.0 END) AS {f}" for f in _FAMILIES)}
+FROM ({CLEAN_COMPLAINTS_SQL}) GROUP BY MAKETXT
+"""
+
+NUMERIC_SUMMARY_SQL = f"WITH c AS ({CLEAN_COMPLAINTS_SQL})\n" + "\nUNION ALL ".join(
+    f"""SELECT '{col}' AS column_name, count({col}) AS count, avg(CAST({col} AS DOUBLE)) AS mean,
+  CASE WHEN count({col}) >= 2 THEN stddev_samp(CAST({col} AS DOUBLE)) END AS std, min(CAST({col} AS DOUBLE)) AS min,
+  quantile_cont(CAST({col} AS DOUBLE), 0.25) AS p25, quantile_cont(CAST({col} AS DOUBLE), 0.5) AS p50,
+  quantile_cont(CAST({col} AS DOUBLE), 0.75) AS p75, max(CAST({col} AS DOUBLE)) AS max FROM c"""
+    for col in ["INJURED", "DEATHS", "MILES", "OCCURENCES", "AGE", "YEARTXT", "CRASH", "FIRE"])
+
+MEASURE_HISTOGRAMS_SQL = f"""
+WITH c AS ({CLEAN_COMPLAINTS_SQL}),
+v AS ({" UNION ALL ".join(f"SELECT '{m}' AS column_name, CAST({m} AS DOUBLE) AS v FROM c WHERE {m} IS NOT NULL"
+                          for m in _MEASURES)}),
+r AS (SELECT column_name, min(v) AS lo0, max(v) AS hi0 FROM v GROUP BY column_name),
+e AS (SELECT column_name, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+        CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r),
+w AS (SELECT *, (hi - lo) / 40 AS w FROM e),
+g AS (SELECT v.column_name, v.v, w.lo, w.w, CAST(floor((v.v - w.lo) / w.w) AS INTEGER) + 1 AS g
+      FROM v JOIN w ON v.column_name = w.column_name),
+b AS (SELECT column_name, least(greatest(
+        CASE WHEN v < lo + (g - 1) * w THEN g - 1 WHEN v >= lo + g * w THEN g + 1 ELSE g END, 1), 40) AS bin
+      FROM g),
+n AS (SELECT column_name, bin, count(*) AS cnt FROM b GROUP BY column_name, bin),
+grid AS (SELECT w.*, CAST(unnest(range(1, 41)) AS INTEGER) AS bin FROM w)
+SELECT grid.column_name, grid.bin, lo + (grid.bin - 1) * w AS bin_start,
+  CASE WHEN grid.bin = 40 THEN hi ELSE lo + grid.bin * w END AS bin_end, coalesce(cnt, 0) AS count
+FROM grid LEFT JOIN n ON grid.column_name = n.column_name AND grid.bin = n.bin
+"""
