@@ -100,5 +100,5 @@ def scan_raw_tsv(spark: SparkSession, path: str) -> DataFrame:
              .option("mode", "PERMISSIVE").schema(schema).csv(path))
     typed = lines.where(F.col("_extra").isNull()).drop("_extra")
     return typed.select(
-        *[F.try_cast(F.col(n), "bigint").alias(n) if n in ID_COLUMNS else F.col(n) for n in RAW_COLUMNS]
+        *[F.col(n).try_cast("bigint").alias(n) if n in ID_COLUMNS else F.col(n) for n in RAW_COLUMNS]
     )

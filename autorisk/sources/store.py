@@ -56,8 +56,10 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "nullValue": None, "emptyValue": '""', "encoding": "UTF-8"}
+# Nulls are written as nothing and empty strings as a quoted "", so the two stay
+# apart; on reading, only an unquoted empty field may become null, which is why
+# the reader's null marker is a value no text field holds (a single NUL).
+_READ_NULL_MARKER = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -69,4 +71,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` back with its column types."""
     return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("mode", "FAILFAST").option("encoding", "UTF-8").csv(path))
+            .option("multiLine", "true").option("mode", "FAILFAST").option("encoding", "UTF-8")
+            .option("nullValue", _READ_NULL_MARKER).csv(path))
