@@ -29,9 +29,13 @@ NULL_TOKENS = [
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+# The same characters as a plain string, for trimming both ends in one scan.
+SPACE_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(col, f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
+    return F.btrim(col, F.lit(SPACE_CHARS))
 
 
 def null_tokens(col: Column) -> Column:

@@ -10,8 +10,11 @@ from __future__ import annotations
 _WS = r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
+_SPACE_CHARS = " || ".join(f"chr({c})" for c in range(0x110000) if chr(c).isspace())
+
+
 def _strip(col: str) -> str:
-    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+    return f"trim({col}, {_SPACE_CHARS})"
 
 
 _EXTRACT_COLUMNS = ["CMPLID", "MAKETXT", "MODELTXT", "YEARTXT", "CRASH", "FAILDATE", "FIRE", "INJURED", "DEATHS",
