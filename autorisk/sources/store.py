@@ -73,3 +73,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
             .option("multiLine", "true").option("mode", "FAILFAST").option("encoding", "UTF-8")
             .option("nullValue", _READ_NULL_MARKER).csv(path))
+
+
+def scan_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a prepared-complaint CSV with a header, every field as text, header names trimmed.
+
+    Types are applied afterwards by the cleaning jobs, so no inference pass runs.
+    """
+    raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+           .option("multiLine", "true").option("inferSchema", "false").csv(path))
+    return raw.toDF(*[c.strip() for c in raw.columns])
