@@ -12,12 +12,6 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.isspace() accepts, as a Java regular-expression class.
-UNICODE_SPACE = (
-    r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-)
-
 # Text that the flat-file loader reads as a missing value (case-sensitive),
 # the usual CSV null tokens.
 NULL_TOKENS = [
@@ -29,7 +23,7 @@ NULL_TOKENS = [
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
-# The same characters as a plain string, for trimming both ends in one scan.
+# Characters Python's str.isspace() accepts, trimmed from both ends in one scan.
 SPACE_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 

@@ -77,6 +77,29 @@ def average_rank_fraction(df: DataFrame, score: str, out: str, digits: int = 12,
     return keyed.join(ranks, "_rank_key", "left").drop("_rank_key")
 
 
+def position_by_buckets(df: DataFrame, bucket: Column, order: list[Column], out: str = "position",
+                        limit: int | None = None) -> DataFrame:
+    """Add a 1-based ``out`` position for the total order ``order``, computed per bucket.
+
+    ``bucket`` must be non-decreasing along ``order``.  A tiny window over the
+    bucket totals gives each bucket its offset; rows are then numbered inside
+    their own bucket, in parallel across buckets.  With ``limit``, buckets that
+    start beyond it are skipped and only positions up to it are returned.
+    """
+    keyed = df.withColumn("_bucket", bucket)
+    totals = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bucket_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)).alias("_offset"))
+    if limit is not None:
+        offsets = offsets.where(F.col("_offset") < limit)
+    inside = Window.partitionBy("_bucket").orderBy(*order)
+    ranked = (keyed.join(offsets, "_bucket")
+              .withColumn(out, (F.col("_offset") + F.row_number().over(inside)).cast("long")))
+    if limit is not None:
+        ranked = ranked.where(F.col(out) <= limit)
+    return ranked.drop("_bucket", "_offset")
+
+
 def ordered_position(df: DataFrame, lead: str, descending: bool, order: list[Column], out: str = "position",
                      buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add a 1-based ``out`` position for the total order ``order``.
@@ -85,14 +108,13 @@ def ordered_position(df: DataFrame, lead: str, descending: bool, order: list[Col
     given direction and end with a unique key.  Rows are numbered within value
     buckets of ``lead`` in parallel and shifted by the bucket offsets.
     """
-    keyed = df.withColumn("_bucket", _unit_bucket(F.col(lead), buckets, descending))
-    totals = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bucket_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_bucket").orderBy(*order)
-    return (keyed.join(offsets, "_bucket")
-            .withColumn(out, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
-            .drop("_bucket", "_offset"))
+    ranked = position_by_buckets(df, _unit_bucket(F.col(lead), buckets, descending), order, out)
+    return ranked.withColumn(out, F.col(out).cast("int"))
+
+
+def text_prefix_bucket(col: Column) -> Column:
+    """A bucket that follows code-point order of strings: their first two code points."""
+    return (F.ascii(col).cast("long") * F.lit(1 << 21) + F.ascii(F.substring(col, 2, 1)).cast("long"))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, out: str = "position") -> DataFrame:

@@ -129,11 +129,11 @@ def assigned_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle scores with the k-means segment of the best k (by silhouette)."""
     scores, s = _diagnostic_sweep(spark, data_dir)
     if s.best_k is None:
-        k = s.ks[-1] if s.ks else None
-    else:
-        k = s.best_k
-    if k is None:
-        return scores.withColumn("cluster_id", F.lit(0))
+        # Too few vehicles for a sweep: two segments when there are two vehicles, one for a single vehicle.
+        s = sweep(s.points, [2], with_silhouette=False)
+        if not s.ks or s.ks[0] < 2:
+            return scores.withColumn("cluster_id", F.lit(0))
+    k = s.best_k or s.ks[0]
     return materialize(renumber_by_risk(s.labels, scores, f"_k{k}"))
 
 

@@ -6,10 +6,8 @@ registered as views under their own names.  Tests run both and compare.
 
 from __future__ import annotations
 
-# Python's str.isspace() characters as an RE2 class.
-_WS = r"[\x{09}-\x{0d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-
 
+# Python's str.isspace() characters, trimmed from both ends.
 _SPACE_CHARS = " || ".join(f"chr({c})" for c in range(0x110000) if chr(c).isspace())
 
 

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from autorisk.functions import rules
-from autorisk.functions.text import clean_narrative, clean_narrative_py, null_tokens, parse_double, parse_integer, \
-    parse_yyyymmdd
+from autorisk.functions.text import (clean_narrative, clean_narrative_py, null_tokens, parse_double, parse_integer,
+                                     parse_yyyymmdd)
 from autorisk.operators import brands, profiling, vehicles
 from autorisk.operators.prep import failure_year
 from autorisk.operators.stats import average_rank_fraction, ordered_position
@@ -164,3 +161,26 @@ def test_correlations_match_pandas_and_tolerate_constants(spark):
         assert got[(x, y)].corr == pytest.approx(got[(y, x)].corr)
     assert got[("a", "c")].corr is None and got[("a", "d")].n == 40
     assert got[("a", "a")].corr == pytest.approx(1.0)
+
+
+def test_term_counts_match_brute_force(spark):
+    from collections import Counter
+
+    from autorisk.operators.narratives import term_counts
+
+    texts = ["brake failed brake", "engine stalled", "", "brake noise", "engine engine engine"]
+    df = spark.createDataFrame([(f"raw {i}", t) for i, t in enumerate(texts)], "CDESCR string, norm_text string")
+    got = {r.token: (r.occurrences, r.narratives) for r in term_counts(df).collect()}
+    occ = Counter(w for t in texts for w in t.split())
+    docs = Counter(w for t in texts for w in set(t.split()))
+    assert got == {w: (occ[w], docs[w]) for w in occ}
+
+
+def test_positions_by_text_prefix_follow_code_point_order(spark):
+    from autorisk.operators.stats import position_by_buckets, text_prefix_bucket
+
+    words = ["b", "a", "ab", "aa", "Z", "é", "漢", "😀", "a b", "", "ba", "bb"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    ranked = position_by_buckets(df, text_prefix_bucket(F.col("w")), [F.col("w").asc()], "p", limit=8)
+    got = [r.w for r in ranked.orderBy("p").collect()]
+    assert got == sorted(words, key=lambda s: [ord(c) for c in s])[:8]
