@@ -129,10 +129,12 @@ def fit_kmeans(points: DataFrame, feature_col: str, ks: list[int], restarts: int
             centers[run] = _kmeans_pp(sample, k, np.random.RandomState(seed + 1000 * k + r))
     active = set(runs)
     last_sse: dict[int, float] = {}
+    # The points are read once per iteration; keep the (vehicle-level) vectors in memory meanwhile.
+    cached = points.select(feature_col).persist()
     for _ in range(max_iter + 1):
         if not active:
             break
-        step = _step(points, feature_col, {r: centers[r] for r in active})
+        step = _step(cached, feature_col, {r: centers[r] for r in active})
         for run in list(active):
             k = runs[run][0]
             new = centers[run].copy()
@@ -152,6 +154,7 @@ def fit_kmeans(points: DataFrame, feature_col: str, ks: list[int], restarts: int
             if not empty and np.max(np.abs(new - centers[run])) <= tol:
                 active.discard(run)
             centers[run] = new
+    cached.unpersist()
     best: dict[int, Fit] = {}
     for run, (k, r) in runs.items():
         fit = Fit(k, r, centers[run], last_sse[run])
