@@ -183,3 +183,59 @@ def test_positions_by_text_prefix_follow_code_point_order(spark):
     ranked = position_by_buckets(df, text_prefix_bucket(F.col("w")), [F.col("w").asc()], "p", limit=8)
     got = [r.w for r in ranked.orderBy("p").collect()]
     assert got == sorted(words, key=lambda s: [ord(c) for c in s])[:8]
+
+
+VEH_SCHEMA = ("MAKETXT string, MODELTXT string, YEARTXT int, total_complaints long, risk_score double, "
+              "risk_percentile double, crash_rate double, fire_rate double, injured_rate double")
+
+
+def _vehicles(spark):
+    rows = [("A", "X", 2010, 40, 0.10, 0.2, 0.1, 0.0, 0.0), ("A", "X", 2011, 25, 0.30, 0.6, 0.3, 0.0, 0.1),
+            ("A", "Y", 2012, 5, None, None, 0.0, 0.0, 0.0), ("B", "Z", 2010, 60, 0.20, 0.4, 0.2, 0.1, 0.0),
+            ("B", "Z", 2011, 21, 0.20, 0.4, 0.2, 0.0, 0.0), ("C", "Q", 2015, 3, 0.05, 0.1, 0.0, 0.0, 0.0),
+            ("D", "R", 2015, 35, 0.50, 0.8, 0.5, 0.2, 0.3), ("E", "S", 2016, 30, 0.15, 0.3, 0.1, 0.0, 0.0)]
+    return spark.createDataFrame(rows, VEH_SCHEMA)
+
+
+def _brute_ranking(rows, t):
+    pool = [r for r in rows if r[3] >= t] or rows
+    makes = {}
+    for r in pool:
+        makes.setdefault(r[0], []).append(r)
+    out = {}
+    for make, rs in makes.items():
+        scores = [r[4] for r in rs if r[4] is not None]
+        out[make] = (len({r[1] for r in rs}), sum(r[3] for r in rs), sum(scores) / len(scores) if scores else None)
+    return out
+
+
+def test_brand_rankings_for_many_thresholds_match_brute_force(spark):
+    veh = _vehicles(spark)
+    rows = [tuple(r) for r in veh.collect()]
+    thresholds = spark.createDataFrame([(1,), (30,), (30,), (100,), (22,)], "min_complaints int")
+    got = brands.brand_rankings(veh, thresholds).collect()
+    for t in (1, 22, 30, 100):
+        want = _brute_ranking(rows, t)
+        mine = {r.MAKETXT: (r.models, r.total_complaints, r.avg_risk_score) for r in got if r.min_complaints == t}
+        assert set(mine) == set(want)
+        for make in want:
+            assert mine[make][:2] == want[make][:2]
+            assert mine[make][2] == pytest.approx(want[make][2])
+        positions = sorted(r.position for r in got if r.min_complaints == t)
+        assert positions == list(range(1, len(want) + 1))
+    at_one = {r.MAKETXT: r.brand_label for r in got if r.min_complaints == 1}
+    assert at_one["C"] == "Excelente" and at_one["D"] == "Riesgosa"
+
+
+def test_peer_ratio_matches_brute_force(spark):
+    veh = _vehicles(spark)
+    rows = [tuple(r) for r in veh.collect()]
+    got = {(r.MAKETXT, r.MODELTXT, r.YEARTXT): (r.pool_size, r.peer_ratio)
+           for r in brands.brand_peer_ratio(veh).collect()}
+    for r in rows:
+        pool = [p for p in rows if p[0] == r[0] and p[3] >= 20]
+        lower = [p for p in pool if p[4] is not None and r[4] is not None and p[4] < r[4]]
+        ratio = len(lower) / len(pool) if pool else None
+        size, mine = got[(r[0], r[1], r[2])]
+        assert size == len(pool)
+        assert mine == (pytest.approx(ratio) if ratio is not None else None)
