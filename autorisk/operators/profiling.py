@@ -68,13 +68,16 @@ def histograms(df: DataFrame, columns: list[str], bins: int = 40) -> DataFrame:
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are non-null.
 
-    Null (not an error) when fewer than two such rows or a zero variance.
+    Null (not an error) when fewer than two such rows or a zero variance.  Each
+    row is spread into one cell per pair, and a small aggregate per pair sums
+    the co-moments; partial aggregation keeps one buffer per pair per task.
     """
-    cells = []
-    for x, y in product(columns, columns):
-        a, b = F.col(x).cast("double"), F.col(y).cast("double")
-        corr = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
-        n = F.count(F.when(a.isNotNull() & b.isNotNull(), F.lit(1)))
-        cells.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), n.alias("n"),
-                              F.when(n >= 2, corr).alias("corr")))
-    return df.agg(F.array(*cells).alias("m")).select(F.explode("m").alias("c")).select("c.*")
+    cells = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).cast("double").alias("a"),
+                               F.col(y).cast("double").alias("b")) for x, y in product(columns, columns)])
+    long = df.select(F.explode(cells).alias("c")).select("c.*")
+    a, b = F.col("a"), F.col("b")
+    sums = long.groupBy("x", "y").agg(
+        F.count(F.when(a.isNotNull() & b.isNotNull(), F.lit(1))).alias("n"),
+        F.regr_sxy(b, a).alias("sxy"), F.regr_sxx(b, a).alias("sxx"), F.regr_syy(b, a).alias("syy"))
+    corr = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    return sums.select("x", "y", "n", F.when(F.col("n") >= 2, corr).alias("corr"))
