@@ -132,5 +132,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     """
     cols = RAW_COLUMNS + LOAD_COLUMNS
     payload = F.struct(*[F.col(c) for c in cols if c != "CMPLID"])
-    out = rows.groupBy("CMPLID").agg(F.max_by(payload, version_key(F.col("LDATE"), F.col("loaded_at"))).alias("_v"))
+    # Versions that tie on change date and load time are settled by their values, so reruns agree.
+    key = F.struct(version_key(F.col("LDATE"), F.col("loaded_at")), payload)
+    out = rows.groupBy("CMPLID").agg(F.max_by(payload, key).alias("_v"))
     return out.select(*[F.col("CMPLID") if c == "CMPLID" else F.col(f"_v.{c}").alias(c) for c in cols])

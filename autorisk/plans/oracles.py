@@ -49,6 +49,7 @@ def oracle_queries() -> dict[str, str]:
         "write_prepared_csv": p.WRITE_PREPARED_CSV_SQL,
         "quarantine_bad_complaints": p.QUARANTINE_BAD_COMPLAINTS_SQL,
         "raw_to_vehicle_scores": p.RAW_TO_VEHICLE_SCORES_SQL,
+        "upsert_complaint_versions": p.UPSERT_COMPLAINT_VERSIONS_SQL,
         "exploratory_scores": p.EXPLORATORY_SCORES_SQL,
         "incident_rates": p.INCIDENT_RATES_SQL,
         "issues_by_make": p.ISSUES_BY_MAKE_SQL,

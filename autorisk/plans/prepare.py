@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from autorisk.operators import cleaning, prep, vehicles
 from autorisk.operators.stats import materialize, position_by_buckets, small_position, text_prefix_bucket, top_k
-from autorisk.session import work_path
+from autorisk.session import dataset_path
 from autorisk.sources import store
 from autorisk.sources.raw import parse_complaint_dump as parse, parsed_type_names, stored_schema
 from autorisk.sources.tables import read_table
@@ -55,7 +55,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records the scoring cannot use, each with its reasons, stored as a quarantine table."""
     _, bad = prep.split_quarantine(parsed_dump(spark, data_dir))
-    root = work_path(spark, "quarantine")
+    root = dataset_path(spark, data_dir, "quarantine")
     store.write_version(bad, root)
     return store.read_current(spark, root)
 
@@ -67,7 +67,7 @@ def upsert_complaint_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries and stores the result as a new version; re-running it with the
     same deliveries leaves the table unchanged.
     """
-    root = work_path(spark, "complaint_versions")
+    root = dataset_path(spark, data_dir, "complaint_versions")
     deliveries = read_table(spark, data_dir, "complaint_dump")
     current = store.read_current(spark, root, stored_schema())
     rows = deliveries if current is None else current.unionByName(deliveries)
@@ -124,7 +124,7 @@ def prepared_schema(df: DataFrame) -> T.StructType:
 def write_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scoped, deduplicated complaints as CSV with a header and read them back."""
     rows = scope_and_dedup_complaints(spark, data_dir)
-    path = work_path(spark, "prepared_csv")
+    path = dataset_path(spark, data_dir, "prepared_csv")
     store.write_csv(rows, path)
     return store.read_csv(spark, path, prepared_schema(rows))
 
@@ -146,7 +146,7 @@ def publish_risk_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     ranking = brands.brand_ranking(metrics, 30)
     out = []
     for name, df in (("vehicle_metrics", metrics), ("brand_ranking", ranking)):
-        root = work_path(spark, "published", name)
+        root = dataset_path(spark, data_dir, "published", name)
         store.write_version(df, root)
         stored = store.read_current(spark, root)
         out.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))

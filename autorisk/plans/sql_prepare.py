@@ -237,3 +237,14 @@ RISK_CORRELATION_RANKING_SQL = f"""
 SELECT x, corr, CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, x) AS INTEGER) AS position
 FROM ({MEASURE_CORRELATIONS_SQL}) WHERE y = 'risk_score'
 """
+
+_VERSION_ORDER = ", ".join(c + " DESC NULLS LAST" for c in RAW_COLUMNS + LOAD_COLUMNS if c != "CMPLID")
+UPSERT_COMPLAINT_VERSIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY CMPLID
+    ORDER BY CASE WHEN regexp_full_match({_text('LDATE')}, '[0-9]{{8}}')
+                  THEN CAST(try_strptime({_text('LDATE')}, '%Y%m%d') AS DATE) END DESC NULLS LAST,
+             loaded_at DESC, {_VERSION_ORDER}) AS rn
+  FROM complaint_dump) WHERE rn = 1
+"""

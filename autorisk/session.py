@@ -8,6 +8,7 @@ test run) is a fresh local folder created and registered.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -56,6 +57,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts])
 
 
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path below the shared folder that belongs to one input data folder.
+
+    Stored tables (versioned complaint table, model, exports) are kept apart per
+    input folder, so jobs over different inputs never merge into each other.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, "datasets", key, *parts)
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A path below the shared folder that no earlier run used."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")

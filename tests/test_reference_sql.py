@@ -24,7 +24,7 @@ JOBS = {
     **{name: getattr(prepare, name) for name in [
         "parse_complaint_dump", "column_null_profile", "duplicate_report", "scope_and_dedup_complaints",
         "dedup_narratives", "oldest_complaints", "narrative_batches", "write_prepared_csv",
-        "quarantine_bad_complaints", "raw_to_vehicle_scores"]},
+        "quarantine_bad_complaints", "raw_to_vehicle_scores", "upsert_complaint_versions"]},
 }
 
 
@@ -39,7 +39,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["clean_complaints", "vehicle_scores", "brand_ranking", "scope_and_dedup_complaints",
                                   "raw_to_vehicle_scores", "exploratory_scores", "lookup_vehicle",
-                                  "quarantine_bad_complaints", "measure_histograms"])
+                                  "quarantine_bad_complaints", "measure_histograms", "upsert_complaint_versions"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     """The odd tables carry nulls, repeated rows and repeated keys."""
     assert_same_rows(JOBS[name](spark, odd_dir), odd_dir, oracles.oracle_queries()[name])
