@@ -279,3 +279,27 @@ VEHICLE_CATALOG_SQL = f"""
 SELECT MAKETXT, MODELTXT, list_sort(list_distinct(list(YEARTXT)), 'DESC') AS years
 FROM ({VEHICLE_SCORES_SQL}) WHERE MAKETXT IS NOT NULL AND MODELTXT IS NOT NULL GROUP BY MAKETXT, MODELTXT
 """
+
+SERVE_APP_REQUESTS_SQL = f"""
+WITH r AS {_REQUESTS},
+lc AS (SELECT MAKETXT, MODELTXT, YEARTXT, decision, risk_score, {_checks('subcluster_label', 'top_issue')} AS checks
+       FROM ({LABELLED_SQL})),
+v AS ({VEHICLE_SCORES_SQL}),
+br AS ({brand_ranking_sql(VEHICLE_SCORES_SQL, "SELECT min_complaints FROM app_requests WHERE kind = 'brief'")}),
+top AS (SELECT min_complaints, list(MAKETXT ORDER BY position) AS best FROM br WHERE position <= 5
+        GROUP BY min_complaints),
+m AS (
+  SELECT r.request_id, r.kind, r.min_complaints, a.decision AS da, a.risk_score AS ra, a.checks AS ca,
+    a.MAKETXT IS NOT NULL AS fa, b.decision AS db, b.risk_score AS rb, b.MAKETXT IS NOT NULL AS fb
+  FROM r LEFT JOIN lc a ON upper(r.make_a) = a.MAKETXT AND upper(r.model_a) = a.MODELTXT AND r.year_a = a.YEARTXT
+  LEFT JOIN v b ON upper(r.make_b) = b.MAKETXT AND upper(r.model_b) = b.MODELTXT AND r.year_b = b.YEARTXT
+), f AS (SELECT *, fa AND (kind <> 'compare' OR fb) AS found FROM m)
+SELECT f.request_id, f.kind, f.found,
+  CASE WHEN found THEN da END AS decision_a, CASE WHEN found THEN ra END AS risk_a,
+  CASE WHEN kind = 'compare' AND found THEN db END AS decision_b,
+  CASE WHEN kind = 'compare' AND found THEN rb END AS risk_b,
+  CASE WHEN kind = 'compare' AND found THEN (CASE WHEN ra <= rb THEN 'A' ELSE 'B' END) END AS winner,
+  CASE WHEN kind = 'checklist' AND found THEN ca END AS checks,
+  CASE WHEN kind = 'brief' THEN coalesce(top.best, []) END AS best_brands
+FROM f LEFT JOIN top ON f.kind = 'brief' AND f.min_complaints = top.min_complaints
+"""

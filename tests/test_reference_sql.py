@@ -16,7 +16,7 @@ JOBS = {
         "cluster_profiles", "subcluster_profiles", "rule_cluster_labels", "extreme_clusters",
         "attach_segment_labels", "issue_patterns", "inspection_checklist", "vehicle_summary_cards",
         "lookup_vehicle", "compare_vehicles", "comparison_long", "risk_profile_axes", "family_share_rows",
-        "vehicle_catalog"]},
+        "vehicle_catalog", "serve_app_requests"]},
     **{name: getattr(profiling, name) for name in [
         "component_frequencies", "family_shares_by_make", "numeric_summary", "measure_histograms",
         "exploratory_scores", "incident_rates", "issues_by_make", "language_shares", "measure_correlations",
