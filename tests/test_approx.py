@@ -46,3 +46,20 @@ def test_top_components_count_error(spark, sf001):
     tenth = sorted(exact.values(), reverse=True)[min(9, len(exact) - 1)]
     must = {k for k, v in exact.items() if v > tenth + 0.002 * n}
     assert must <= {r.compdesc_lvl1 for r in got}
+
+
+def test_median_miles_rank_error(spark, sf001):
+    clean = scoring.clean_complaints(spark, sf001)
+    miles = {}
+    for r in clean.select("MAKETXT", "MODELTXT", "YEARTXT", "MILES").collect():
+        miles.setdefault((r.MAKETXT, r.MODELTXT, r.YEARTXT), []).append(r.MILES)
+    got = approx.approx_median_miles(spark, sf001).collect()
+    assert len(got) == len(miles)
+    for r in got:
+        values = np.sort(np.array([v for v in miles[(r.MAKETXT, r.MODELTXT, r.YEARTXT)] if v is not None]))
+        assert r.n == len(values)
+        if len(values) == 0:
+            assert r.median_miles_approx is None
+            continue
+        ranks = np.nonzero(values == r.median_miles_approx)[0] + 1
+        assert np.min(np.abs(ranks - len(values) / 2)) <= max(1.0, 0.01 * len(values))

@@ -84,3 +84,21 @@ def test_short_narratives_are_unknown(spark, sf001):
     joined = detected.join(norm, "CDESCR")
     assert joined.where((F.col("tokens") < 3) & (F.col("lang") != "unknown")).count() == 0
     assert joined.where((F.col("tokens") >= 3) & (F.col("lang") == "unknown")).count() == 0
+
+
+def test_vehicle_metrics_laws(spark, sf0001):
+    from autorisk.plans import clustering
+
+    vm = clustering.vehicle_metrics(spark, sf0001).collect()
+    n = len(vm)
+    ids = sorted({r.cluster_id for r in vm})
+    assert ids == list(range(len(ids))) and 2 <= len(ids) <= min(8, n - 1)
+    means = [np.mean([r.risk_score for r in vm if r.cluster_id == c]) for c in ids]
+    assert all(a <= b + 1e-12 for a, b in zip(means, means[1:]))
+    assert all(r.subcluster == -1 for r in vm if r.cluster_id != 0)
+    labels = {}
+    for r in vm:
+        assert None not in (r.cluster_label, r.cluster_description, r.subcluster, r.subcluster_label)
+        labels.setdefault(r.cluster_id, set()).add(r.cluster_label)
+    assert all(len(v) == 1 for v in labels.values())
+    assert sorted(r.position for r in vm) == list(range(1, n + 1))
