@@ -63,3 +63,12 @@ def test_median_miles_rank_error(spark, sf001):
             continue
         ranks = np.nonzero(values == r.median_miles_approx)[0] + 1
         assert np.min(np.abs(ranks - len(values) / 2)) <= max(1.0, 0.01 * len(values))
+
+
+def test_sampled_silhouette_equals_exact_on_whole_table(spark, sf0001):
+    from autorisk.plans import clustering
+
+    exact = clustering.silhouette_for_assignment(spark, sf0001).first()
+    est = clustering.approx_silhouette(spark, sf0001).first()
+    assert est.sample_size == exact.vehicles
+    assert abs(est.silhouette_est - exact.silhouette) <= 1e-12
