@@ -87,7 +87,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, least_ratio: float =
     repeat an id are judged each by its own text.  Without trusted documents every
     ratio is near 0 and only the rules decide.
     """
-    measures = stored(text_measures(documents), "measures")
+    measures = stored(text_measures(documents), "measures", compression="none")
     ratios = stored(_log_ratios(measures, trusted), "ratios")
     rows = measures.withColumn("ratios", ratios.scalar())
     total = F.aggregate("grams", F.lit(0).cast("long"), lambda sum_, g: sum_ + F.get(F.col("ratios"), g))

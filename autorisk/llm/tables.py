@@ -9,14 +9,15 @@ from autorisk.session import fresh_work_path
 BROADCAST_ROWS = 2_000_000
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The frame written to the shared work folder and read back.
 
     This cuts the lineage: a lost executor costs only the tasks it ran, and
-    several readers do not repeat the work.
+    several readers do not repeat the work.  Long arrays of hashes do not shrink; written
+    with compression "none" they take no native buffers either.
     """
     path = fresh_work_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
