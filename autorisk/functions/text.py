@@ -45,7 +45,7 @@ def parse_double(col: Column) -> Column:
 
 def parse_integer(col: Column, kind: str = "int") -> Column:
     """A plain decimal number cut toward zero to an integer type; other text gives null."""
-    return parse_double(col).try_cast(kind)
+    return F.when(col.rlike(NUMBER_PATTERN), F.coalesce(col.try_cast("decimal(38,6)"), col.try_cast("double").try_cast("decimal(38,6)"))).try_cast(kind)
 
 
 def parse_yyyymmdd(col: Column) -> Column:

@@ -126,9 +126,3 @@ def brand_peer_ratio(veh: DataFrame, min_pool: int = 20, digits: int = 12) -> Da
                         & keyed["_s"].eqNullSafe(ranked["_score"]), "left")
     return (joined.withColumn("peer_ratio", F.when(F.col("pool_size") > 0, F.col("_less") / F.col("pool_size")))
             .drop("_make", "_score", "_less", "_s", "_pool"))
-
-
-def pool_filter(veh: DataFrame, min_complaints: int) -> Column:
-    """Condition keeping vehicles with enough complaints, or all when none qualifies."""
-    max_total = scalar_struct(veh, m=F.max("total_complaints"))["m"]
-    return (F.col("total_complaints") >= min_complaints) | (max_total < min_complaints)

@@ -1,10 +1,7 @@
 """Euclidean k-means with restarts, inertia and exact silhouette, distributed over vehicles.
 
-Lloyd iterations run as Spark jobs: every task assigns its points to the
-nearest centre of every run (all candidate k and all restarts at once) with
-NumPy and returns per-cluster sums; only those sums (runs x k x features
-numbers) come back to the driver, which computes the next centres.  Restarts
-are seeded k-means++ draws on a bounded, hash-chosen sample of the points.
+Every fit is one run of Spark's own k-means; the runs for all candidate k and all
+restarts share one table of feature vectors and are submitted side by side.
 
 The silhouette is exact: points are split into blocks, every pair of blocks
 meets in one task (a cogroup), and each task returns per-point, per-cluster
@@ -14,17 +11,21 @@ distance sums, so no pair of points is ever materialised as a row.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from autorisk.operators.stats import materialize, scalar_struct
 
-SAMPLE_POINTS = 4096
+PARALLEL_FITS = 8
+POINTS_PER_TASK = 50_000
+MAX_ITERATIONS = 100
 BLOCK_ROWS = 2048
 
 
@@ -41,168 +42,83 @@ def standardize(df: DataFrame, keys: list[str], features: list[str], out: str =
     return filled.select(*keys, F.array(*z).alias(out))
 
 
-@dataclass
-class Fit:
-    k: int
-    restart: int
-    centers: np.ndarray
-    inertia: float
-
-
 def _sqdist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    return ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    """Squared distances, one feature at a time, so that only one rows x rows array is held."""
+    total = np.zeros((len(x), len(c)))
+    for k in range(x.shape[1]):
+        total += np.subtract.outer(x[:, k], c[:, k]) ** 2
+    return total
 
 
-def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.RandomState) -> np.ndarray:
-    centers = [sample[rng.randint(len(sample))]]
-    for _ in range(1, k):
-        d = _sqdist(sample, np.array(centers)).min(axis=1)
-        total = d.sum()
-        if total <= 0:
-            centers.append(sample[rng.randint(len(sample))])
-        else:
-            centers.append(sample[rng.choice(len(sample), p=d / total)])
-    return np.array(centers)
+def fit_kmeans(points: DataFrame, feature_col: str, ks: list[int], restarts: int = 20, seed: int = 42) -> dict[int, np.ndarray]:
+    """Centres of the best of ``restarts`` fits (lowest inertia) for every k in ``ks``.
 
+    With fewer different points than k there are fewer centres.
+    """
+    # One partition holds the vectors of a small vehicle table; each of the many rounds then is one task.
+    parts = 1 + points.count() // POINTS_PER_TASK
+    vectors = points.select(array_to_vector(feature_col).alias("features")).repartition(parts).persist()
 
-_STEP_SCHEMA = T.StructType([
-    T.StructField("run", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType()),
-    T.StructField("vec", T.ArrayType(T.DoubleType())),
-])
+    def fit(run: tuple[int, int]) -> tuple[int, float, int, list]:
+        k, restart = run
+        model = KMeans(k=k, seed=seed + 1000 * k + restart, maxIter=MAX_ITERATIONS).fit(vectors)
+        return k, model.summary.trainingCost, restart, model.clusterCenters()
 
+    vectors.count()  # cached before the runs start together
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        fits = list(pool.map(fit, [(k, r) for k in ks for r in range(restarts)]))
+    vectors.unpersist()
+    return {k: np.array(min(f for f in fits if f[0] == k)[3]) for k in ks}
 
-def _step(points: DataFrame, feature_col: str, centers: dict[int, np.ndarray]) -> dict:
-    """One Lloyd step for all runs: per run and cluster the count, SSE and coordinate sums.
 
-    Also returns, per run, the point farthest from its centre (to re-seed empty clusters).
-    """
-    payload = {r: c.tolist() for r, c in centers.items()}
-
-    def assign(batches):
-        cs = {r: np.asarray(c, dtype=float) for r, c in payload.items()}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf[feature_col].to_numpy()).astype(float)
-            rows = []
-            for r, c in cs.items():
-                d = _sqdist(x, c)
-                lab = d.argmin(axis=1)
-                best = d[np.arange(len(x)), lab]
-                for j in range(len(c)):
-                    m = lab == j
-                    if m.any():
-                        rows.append((r, j, int(m.sum()), float(best[m].sum()), x[m].sum(axis=0).tolist()))
-                far = int(best.argmax())
-                rows.append((r, -1, 1, float(best[far]), x[far].tolist()))
-            yield pd.DataFrame(rows, columns=["run", "cluster", "n", "sse", "vec"])
-
-    parts = points.select(feature_col).mapInPandas(assign, _STEP_SCHEMA)
-    vec_sum = F.aggregate(F.collect_list("vec"), F.array_repeat(F.lit(0.0), F.size(F.first("vec"))),
-                          lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-    summed = parts.groupBy("run", "cluster").agg(
-        F.sum("n").alias("n"), F.sum("sse").alias("sse"), vec_sum.alias("vec"),
-        F.max_by("vec", "sse").alias("far"))
-    result = {"sums": {}, "far": {}}
-    for row in summed.collect():
-        if row["cluster"] >= 0:
-            result["sums"][(row["run"], row["cluster"])] = (row["n"], row["sse"], np.array(row["vec"]))
-        else:
-            result["far"][row["run"]] = np.array(row["far"])
-    return result
-
-
-def fit_kmeans(points: DataFrame, feature_col: str, ks: list[int], restarts: int = 20, seed: int = 42,
-               max_iter: int = 300, tol: float = 1e-10, key: Column | None = None) -> dict[int, Fit]:
-    """Best-of-``restarts`` k-means fit for every k in ``ks`` (lowest inertia wins)."""
-    key = key if key is not None else F.col(feature_col).cast("string")
-    sample_rows = (points.select(F.xxhash64(key).alias("_h"), feature_col).orderBy("_h", feature_col)
-                   .limit(SAMPLE_POINTS).collect())
-    sample = np.array([r[feature_col] for r in sample_rows], dtype=float)
-    runs: dict[int, tuple[int, int]] = {}
-    centers: dict[int, np.ndarray] = {}
-    for k in ks:
-        for r in range(restarts):
-            run = len(runs)
-            runs[run] = (k, r)
-            centers[run] = _kmeans_pp(sample, k, np.random.RandomState(seed + 1000 * k + r))
-    active = set(runs)
-    last_sse: dict[int, float] = {}
-    # The points are read once per iteration; keep the (vehicle-level) vectors in memory meanwhile.
-    cached = points.select(feature_col).persist()
-    for _ in range(max_iter + 1):
-        if not active:
-            break
-        step = _step(cached, feature_col, {r: centers[r] for r in active})
-        for run in list(active):
-            k = runs[run][0]
-            new = centers[run].copy()
-            sse = 0.0
-            empty = []
-            for j in range(k):
-                got = step["sums"].get((run, j))
-                if got is None:
-                    empty.append(j)
-                    continue
-                n, part_sse, vec = got
-                new[j] = vec / n
-                sse += part_sse
-            for j in empty:
-                new[j] = step["far"][run]
-            last_sse[run] = sse
-            if not empty and np.max(np.abs(new - centers[run])) <= tol:
-                active.discard(run)
-            centers[run] = new
-    cached.unpersist()
-    best: dict[int, Fit] = {}
-    for run, (k, r) in runs.items():
-        fit = Fit(k, r, centers[run], last_sse[run])
-        if k not in best or fit.inertia < best[k].inertia:
-            best[k] = fit
-    return best
-
-
-def assign(points: DataFrame, feature_col: str, centers: np.ndarray, out: str = "cluster") -> DataFrame:
-    """Nearest centre of each point (ties to the lowest index), as a native Spark expression."""
+def _distances(feature_col: str, centers: np.ndarray) -> Column:
+    """Squared distances of a point to all centres."""
     dists = []
     for c in centers:
         lit = F.array(*[F.lit(float(v)) for v in c])
         dists.append(F.aggregate(F.zip_with(F.col(feature_col), lit, lambda a, b: (a - b) * (a - b)),
                                  F.lit(0.0), lambda acc, v: acc + v))
-    arr = F.array(*dists)
-    return points.withColumn(out, (F.array_position(arr, F.array_min(arr)) - 1).cast("int"))
+    return F.array(*dists)
+
+
+def nearest(feature_col: str, centers: np.ndarray) -> Column:
+    """Index of the nearest centre of a point (ties to the lowest), as a native Spark expression."""
+    arr = _distances(feature_col, centers)
+    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
+
+
+def inertia(points: DataFrame, feature_col: str, centers: dict[int, np.ndarray]) -> dict[int, float]:
+    """Summed squared distance of all points to their nearest centre, for several sets of centres at once."""
+    row = points.agg(*[F.sum(F.array_min(_distances(feature_col, c))).alias(str(k)) for k, c in centers.items()]).first()
+    return {k: float(row[str(k)] or 0.0) for k in centers}
 
 
-def converge_assignment(points: DataFrame, feature_col: str, centers: np.ndarray, cluster: str = "cluster",
-                        max_rounds: int = 20) -> DataFrame:
-    """Assign to ``centers``, re-centring on the exact member means until no point moves.
+def settle(points: DataFrame, feature_col: str, centers: np.ndarray) -> np.ndarray:
+    """Centres moved to their members' means until no point changes its centre.
 
-    The returned assignment puts every point at its nearest member mean, and
-    those means are the centres it was assigned with.
+    Every returned centre is the mean of the points nearest to it and has at least
+    one; a centre without points is dropped.  Each round lowers the inertia, so the
+    rounds end; when rounding alone keeps them going, the last means stand.
     """
-    current = np.asarray(centers, dtype=float)
-    for _ in range(max_rounds):
-        labelled = assign(points, feature_col, current, cluster)
-        rows = sorted(centroids(labelled, feature_col, cluster).collect(), key=lambda r: r[cluster])
-        if len(rows) < len(current):
-            break
+    before = math.inf
+    while True:
+        labelled = points.select(feature_col, nearest(feature_col, centers).alias("_c"))
+        rows = sorted(centroids(labelled, feature_col, "_c").collect(), key=lambda r: r["_c"])
         means = np.array([r["centroid"] for r in rows], dtype=float)
-        moved = assign(labelled, feature_col, means, "_next").where(F.col(cluster) != F.col("_next")).limit(1).count()
-        current = means
-        if moved == 0:
-            break
-    return assign(points, feature_col, current, cluster)
+        now = inertia(points, feature_col, {0: means})[0]
+        same = len(means) == len(centers) and labelled.where(F.col("_c") != nearest(feature_col, means)).isEmpty()
+        if same or (len(means) == len(centers) and now >= before):
+            return means
+        centers, before = means, now
 
 
 def centroids(df: DataFrame, feature_col: str, cluster: str) -> DataFrame:
-    """Mean feature vector and size of each cluster."""
-    dim = F.size(F.first(feature_col))
-    return df.groupBy(cluster).agg(
-        F.count(F.lit(1)).alias("vehicles"),
-        F.transform(F.aggregate(F.collect_list(feature_col), F.array_repeat(F.lit(0.0), dim),
-                                lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)),
-                    lambda s: s / F.count(F.lit(1))).alias("centroid"))
+    """Mean feature vector and size of each cluster; tasks send sums, not members."""
+    per = (df.select(F.col(cluster), F.posexplode(feature_col).alias("_i", "_v"))
+           .groupBy(cluster, "_i").agg(F.count(F.lit(1)).alias("vehicles"), F.avg("_v").alias("_m")))
+    return per.groupBy(cluster).agg(
+        F.max("vehicles").alias("vehicles"),
+        F.transform(F.sort_array(F.collect_list(F.struct("_i", "_m"))), lambda x: x["_m"]).alias("centroid"))
 
 
 def inertia_by_cluster(df: DataFrame, feature_col: str, cluster: str) -> DataFrame:

@@ -73,14 +73,13 @@ def keep_one_per_narrative(df: DataFrame, columns: list[str], copies: bool = Fal
     settled by their kept values in column order, nulls first, so reruns agree.
     """
     payload = F.struct(*[F.col(c) for c in columns if c != "CDESCR"])
-    key = F.struct(preference_key(F.col("COMPDESC_len"), F.col("CMPLID"), F.col("LDATE"), F.col("loaded_at")),
-                   payload)
-    aggs = [F.min_by(payload, key).alias("_row")]
+    preference = preference_key(F.col("COMPDESC_len"), F.col("CMPLID"), F.col("LDATE"), F.col("loaded_at"))
+    aggs = [F.min(F.struct(preference.alias("first"), payload.alias("row"))).alias("_kept")]
     if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     out = df.where(F.col("CDESCR").isNotNull()).groupBy("CDESCR").agg(*aggs)
     extra = ["copies"] if copies else []
-    return out.select(*[F.col("CDESCR") if c == "CDESCR" else F.col(f"_row.{c}").alias(c) for c in columns], *extra)
+    return out.select(*[F.col("CDESCR") if c == "CDESCR" else F.col(f"_kept.row.{c}").alias(c) for c in columns], *extra)
 
 
 def dedup_narratives(parsed: DataFrame) -> DataFrame:
@@ -133,6 +132,6 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     cols = RAW_COLUMNS + LOAD_COLUMNS
     payload = F.struct(*[F.col(c) for c in cols if c != "CMPLID"])
     # Versions that tie on change date and load time are settled by their values, so reruns agree.
-    key = F.struct(version_key(F.col("LDATE"), F.col("loaded_at")), payload)
-    out = rows.groupBy("CMPLID").agg(F.max_by(payload, key).alias("_v"))
-    return out.select(*[F.col("CMPLID") if c == "CMPLID" else F.col(f"_v.{c}").alias(c) for c in cols])
+    version = F.struct(version_key(F.col("LDATE"), F.col("loaded_at")).alias("at"), payload.alias("row"))
+    out = rows.groupBy("CMPLID").agg(F.max(version).alias("_v"))
+    return out.select(*[F.col("CMPLID") if c == "CMPLID" else F.col(f"_v.row.{c}").alias(c) for c in cols])

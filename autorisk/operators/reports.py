@@ -125,16 +125,16 @@ def _pct(col: Column) -> Column:
     return F.concat(F.format_number(col * 100, 1), F.lit("%"))
 
 
-BAND_TEXT = {"low": "fewer warning signs than most similar cars",
-             "middle": "in the middle of similar cars",
-             "high": "more warning signs than most similar cars",
-             "unknown": "not enough data to compare with similar cars"}
-PATTERN_TEXT = {"electrical_fuel": "failures concentrate in the electrical or fuel system",
-                "safety_control": "alerts concentrate in safety and vehicle control",
-                "wear": "the pattern points to wear from use and age",
-                "none_dominant": "no serious dominant pattern stands out",
-                "critical": "important alerts that call for great caution",
-                "inconclusive": "a reported failure pattern that is not conclusive"}
+BAND_TEXT = {"low": "It belongs to the calmest third of all vehicles on record.",
+             "middle": "It sits in the middle third of all vehicles on record.",
+             "high": "It belongs to the most troubled third of all vehicles on record.",
+             "unknown": "Its rank among all vehicles is not known."}
+PATTERN_TEXT = {"electrical_fuel": "Look first at wiring, battery and fuel lines: that is where trouble gathers.",
+                "safety_control": "Brakes, steering and restraints account for most of the trouble.",
+                "wear": "Age and mileage explain most of what owners report.",
+                "none_dominant": "No single kind of trouble prevails.",
+                "critical": "Severe incidents are common enough to call for a full inspection or another car.",
+                "inconclusive": "The reports do not add up to one clear kind of trouble."}
 
 
 def _mapped(col: Column, mapping: dict[str, str]) -> Column:
@@ -144,52 +144,71 @@ def _mapped(col: Column, mapping: dict[str, str]) -> Column:
     return expr
 
 
+def _opening(vehicles_total: Column, names: Column, labels: Column) -> Column:
+    """How many vehicles are on record, and the best makes with their labels."""
+    makes = F.array_join(F.zip_with(names, labels, lambda n, l: F.concat(n, F.lit(" ("), l, F.lit(")"))), ", ")
+    return F.concat(F.format_number(vehicles_total, 0), F.lit(" vehicles are on record. "),
+                    F.when(F.size(names) > 0, F.concat(F.lit("The makes with the least trouble are "), makes, F.lit(".")))
+                    .otherwise(F.lit("No make has enough reports to stand out.")))
+
+
+def vehicle_text() -> Column:
+    """What a brief says about one vehicle, from its facts."""
+    known = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown"))
+    return F.concat_ws(
+        " ",
+        F.concat(known("MAKETXT"), F.lit(" "), known("MODELTXT"), F.lit(" of "), known("YEARTXT"), F.lit(": "), known("decision"), F.lit(".")),
+        F.concat(F.lit("Its risk is rated "), known("risk_label"), F.lit(" after "), known("total_complaints"),
+                 F.lit(" complaints, most of them about "), known("top_issue"), F.lit(".")),
+        F.concat(F.lit("A crash is part of "), _pct(F.col("crash_rate")), F.lit(" of them, a fire of "), _pct(F.col("fire_rate")),
+                 F.lit(" and an injury of "), _pct(F.col("injured_rate")), F.lit(".")),
+        _mapped(F.col("percentile_band"), BAND_TEXT),
+        F.when(F.col("above_brand_average"), F.lit("The make's other vehicles do better on average."))
+        .otherwise(F.lit("It does no worse than its make does on average.")),
+        _mapped(F.col("issue_pattern"), PATTERN_TEXT),
+        F.concat(F.lit("Of the make's well-reported vehicles, "), _pct(F.col("peer_ratio")), F.lit(" are safer.")))
+
+
+UNKNOWN_VEHICLE = "There is too little information on the requested vehicle to recommend anything."
+BRIEF_FACTS = ["decision", "risk_label", "total_complaints", "top_issue", "percentile_band", "above_brand_average",
+               "issue_pattern", "peer_ratio"]
+
+
+def _best_makes(best: DataFrame) -> list[Column]:
+    """Names and labels of the best makes of a group, in order; a handful of rows each."""
+    makes = F.array_sort(F.collect_list(F.struct("position", "MAKETXT", "brand_label")))
+    return [makes["MAKETXT"].alias("best_brands"), makes["brand_label"].alias("brand_labels")]
+
+
 def vehicle_briefs(veh: DataFrame, best: DataFrame) -> DataFrame:
     """A written buying brief per vehicle and the facts it states.
 
-    ``veh`` carries scores, ``percentile_band``, ``above_brand_average``,
-    ``issue_pattern`` and ``peer_ratio``; ``best`` is the top of the brand
-    ranking (position, MAKETXT, brand_label), a handful of rows.
+    ``veh`` carries scores and the columns of BRIEF_FACTS; ``best`` is the top of the
+    brand ranking (position, MAKETXT, brand_label), a handful of rows.
+    """
+    total = veh.agg(F.count(F.lit(1))).scalar()
+    makes = best.agg(*_best_makes(best))
+    makes = makes.select(F.struct("best_brands", _opening(total, F.col("best_brands"), F.col("brand_labels")).alias("text"))).scalar()
+    text = F.concat_ws("\n\n", makes["text"], vehicle_text())
+    return veh.select(*KEYS, text.alias("brief"), F.lit(total).cast("long").alias("vehicles_total"),
+                      makes["best_brands"].alias("best_brands"), *BRIEF_FACTS)
+
+
+def answer_brief_requests(requests: DataFrame, veh: DataFrame, rankings: DataFrame) -> DataFrame:
+    """A brief for every brief request, with the best makes at the request's own threshold.
+
+    ``rankings`` has the brand ranking for each min_complaints value asked for.  A request
+    that names no known vehicle gets the makes and an honest answer, and no facts.
     """
-    best_row = best.agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "MAKETXT", "brand_label"))),
-                    lambda s: s.getField("MAKETXT")).alias("names"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "MAKETXT", "brand_label"))),
-                                 lambda s: F.concat(F.lit("- "), s.getField("MAKETXT"), F.lit(": overall behaviour "),
-                                                    s.getField("brand_label"))), "\n").alias("lines"))
-    best_s = best_row.select(F.struct("names", "lines").alias("s")).scalar()
-    best_names = best_s.getField("names")
-    best_lines = best_s.getField("lines")
-    vehicles_total = veh.agg(F.count(F.lit(1))).scalar()
-    brand_text = F.when(F.col("above_brand_average"), "above the average alert level of its make").otherwise(
-        "at or below the average of its make")
-    lines = [
-        F.concat(F.lit("Vehicles analysed: "), F.format_number(vehicles_total, 0), F.lit(".")),
-        F.lit("Makes with the best overall behaviour:"),
-        best_lines,
-        F.lit(""),
-        F.lit("Selected vehicle:"),
-        F.concat(F.lit("- Make: "), F.col("MAKETXT")),
-        F.concat(F.lit("- Model: "), F.col("MODELTXT")),
-        F.concat(F.lit("- Year: "), F.col("YEARTXT").cast("string")),
-        F.concat(F.lit("- Suggested verdict: "), F.col("decision")),
-        F.concat(F.lit("- Overall attention level: "), F.col("risk_label")),
-        F.concat(F.lit("- Reports: "), F.col("total_complaints").cast("string")),
-        F.concat(F.lit("- Most reported failure: "), F.col("top_issue")),
-        F.concat(F.lit("- Crashes reported: "), _pct(F.col("crash_rate"))),
-        F.concat(F.lit("- Fires reported: "), _pct(F.col("fire_rate"))),
-        F.concat(F.lit("- Cases with injuries: "), _pct(F.col("injured_rate"))),
-        F.concat(F.lit("- Against similar cars: "), _mapped(F.col("percentile_band"), BAND_TEXT)),
-        F.concat(F.lit("- Against its make: "), brand_text),
-        F.concat(F.lit("- Main pattern: "), _mapped(F.col("issue_pattern"), PATTERN_TEXT)),
-        F.when(F.col("peer_ratio").isNotNull(),
-               F.concat(F.lit("- Within its make, about "), _pct(F.col("peer_ratio")),
-                        F.lit(" of comparable models come out better."))),
-        F.lit(""),
-        F.lit("Guide for the answer: say whether it looks like a good buy, name the main alerts, "
-              "recommend what to inspect before buying, use plain language."),
-    ]
-    return veh.select(
-        *KEYS, F.concat_ws("\n", *lines).alias("brief"), F.lit(vehicles_total).cast("long").alias("vehicles_total"),
-        best_names.alias("best_brands"), "decision", "risk_label", "total_complaints", "top_issue",
-        "percentile_band", "above_brand_average", "issue_pattern", "peer_ratio")
+    asked = match_side(distinct_requests(requests, ["brief"]), veh.withColumn("text", vehicle_text()), "a",
+                       [*KEYS, *BRIEF_FACTS, "text"], "v_")
+    top = rankings.where(F.col("position") <= 5)
+    makes = top.groupBy(F.col("min_complaints").alias("_t")).agg(*_best_makes(top))
+    total = veh.agg(F.count(F.lit(1))).scalar()
+    none = F.array().cast("array<string>")
+    rows = asked.join(makes, F.col("min_complaints") == F.col("_t"), "left").withColumns(
+        {c: F.coalesce(F.col(c), none) for c in ("best_brands", "brand_labels")})
+    text = F.concat_ws("\n\n", _opening(total, F.col("best_brands"), F.col("brand_labels")),
+                       F.when(F.col("v_found"), F.col("v_text")).otherwise(F.lit(UNKNOWN_VEHICLE)))
+    return rows.select("request_id", F.col("v_found").alias("found"), *[F.col(f"v_{c}").alias(c) for c in [*KEYS, *BRIEF_FACTS]],
+                       F.lit(total).cast("long").alias("vehicles_total"), "best_brands", "brand_labels", text.alias("brief"))

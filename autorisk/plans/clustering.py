@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +14,8 @@ from autorisk.operators import brands, kmeans, segments
 from autorisk.operators.stats import materialize, ordered_position
 from autorisk.plans.profiling import exploratory_scores
 from autorisk.plans.scoring import vehicle_scores
+from autorisk.session import dataset_path
+from autorisk.sources import store
 
 KEYS = ["MAKETXT", "MODELTXT", "YEARTXT"]
 # Features of the risk segmentation, in order.
@@ -29,7 +33,9 @@ THREE_WAY_SPLIT = 450
 
 
 def _with_id(df: DataFrame) -> DataFrame:
-    return df.withColumn("_pid", F.xxhash64(*[F.col(k) for k in KEYS]))
+    """A number for each vehicle; a null key part is a value like any other."""
+    parts = [F.coalesce(F.col(k).cast("string"), F.lit("\0")) for k in KEYS]
+    return df.withColumn("_pid", F.xxhash64(*parts))
 
 
 def feature_points(veh: DataFrame, features: list[str]) -> DataFrame:
@@ -52,16 +58,13 @@ class Sweep:
 def sweep(points: DataFrame, ks: list[int], restarts: int = RESTARTS, seed: int = SEED,
           with_silhouette: bool = True) -> Sweep:
     """Fit every k, converge each best fit to a stable assignment, and score it."""
-    distinct = points.select("features").distinct().count()
-    ks = sorted({min(k, distinct) for k in ks if min(k, distinct) >= 1})
-    fits = kmeans.fit_kmeans(points, "features", ks, restarts, seed, key=F.col("_pid")) if ks else {}
-    labelled = points
-    for k in ks:
-        labelled = materialize(kmeans.converge_assignment(labelled, "features", fits[k].centers, f"_k{k}"))
-    inertia = {}
-    for k in ks:
-        rows = kmeans.inertia_by_cluster(labelled, "features", f"_k{k}").agg(F.sum("inertia")).collect()
-        inertia[k] = float(rows[0][0] or 0.0)
+    if not ks or points.isEmpty():
+        return Sweep(points, points, [], {}, {}, None)
+    fits = kmeans.fit_kmeans(points, "features", ks, restarts, seed)
+    with ThreadPoolExecutor(len(ks)) as pool:
+        centers = dict(zip(ks, pool.map(lambda k: kmeans.settle(points, "features", fits[k]), ks)))
+    labelled = materialize(points.select("*", *[kmeans.nearest("features", centers[k]).alias(f"_k{k}") for k in ks]))
+    inertia = kmeans.inertia(points, "features", centers)
     sil: dict[int, float | None] = {}
     if with_silhouette and ks:
         arr = labelled.withColumn("_labels", F.array(*[F.col(f"_k{k}") for k in ks]))
@@ -86,21 +89,40 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """k risk segments by Euclidean k-means on the standardised features, best of 20 restarts."""
     points = feature_points(vehicle_scores(spark, data_dir), CLUSTER_FEATURES)
-    s = sweep(points, [k], with_silhouette=False)
-    k_eff = s.ks[0]
+    k_eff = max(1, min(k, points.select("features").distinct().count()))
+    s = sweep(points, [k_eff], with_silhouette=False)
+    if not s.ks:
+        return points.select(*KEYS, F.lit(0).alias("cluster"), F.lit(0.0).alias("inertia"))
     return s.labels.select(*KEYS, F.col(f"_k{k_eff}").alias("cluster"), F.lit(s.inertia[k_eff]).alias("inertia"))
 
 
+def _stored_sweep(spark: SparkSession, root: str, compute: Callable[[], Sweep]) -> Sweep:
+    """A sweep that is run once for a state of the input tables; later jobs read its results."""
+    labels, results = store.read_current(spark, f"{root}/labels"), store.read_current(spark, f"{root}/results")
+    if labels is None or results is None:
+        done = compute()
+        store.write_version(done.labels, f"{root}/labels")
+        store.write_version(_diagnostics_frame(spark, done), f"{root}/results")
+        labels, results = store.read_current(spark, f"{root}/labels"), store.read_current(spark, f"{root}/results")
+    rows = sorted(results.collect(), key=lambda r: r["k"])
+    best = next((r["k"] for r in rows if r["is_best"]), None)
+    return Sweep(labels, labels, [r["k"] for r in rows], {r["k"]: r["inertia"] for r in rows},
+                 {r["k"]: r["silhouette_score"] for r in rows}, best)
+
+
 def _diagnostic_sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sweep]:
     scores = vehicle_scores(spark, data_dir)
-    points = feature_points(scores, CLUSTER_FEATURES)
-    return scores, sweep(points, candidate_ks(points.count()))
+
+    def compute() -> Sweep:
+        points = feature_points(scores, CLUSTER_FEATURES)
+        return sweep(points, candidate_ks(points.count()))
+
+    return scores, _stored_sweep(spark, dataset_path(spark, data_dir, "segment_sweep"), compute)
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia of the best k-means fit for each candidate number of segments."""
-    points = feature_points(vehicle_scores(spark, data_dir), CLUSTER_FEATURES)
-    s = sweep(points, candidate_ks(points.count()), with_silhouette=False)
+    _, s = _diagnostic_sweep(spark, data_dir)
     rows = [(k, s.inertia[k]) for k in s.ks]
     return spark.createDataFrame(rows, "k int, inertia double")
 
@@ -118,7 +140,7 @@ def clustering_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renumber_by_risk(labelled: DataFrame, scores: DataFrame, raw: str, out: str = "cluster_id") -> DataFrame:
     """Renumber clusters 0..k-1 by ascending mean risk, then mean crash rate."""
-    joined = labelled.select(*KEYS, raw).join(scores, KEYS)
+    joined = _with_id(scores).join(labelled.select("_pid", raw), "_pid").drop("_pid")
     order = joined.groupBy(raw).agg(F.avg("risk_score").alias("_r"), F.avg("crash_rate").alias("_c"))
     by_risk = Window.orderBy(F.col("_r").asc_nulls_last(), F.col("_c").asc_nulls_last(), F.col(raw))
     ranks = order.select(raw, (F.row_number().over(by_risk) - 1).cast("int").alias(out))
@@ -130,8 +152,8 @@ def assigned_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, s = _diagnostic_sweep(spark, data_dir)
     if s.best_k is None:
         # Too few vehicles for a sweep: two segments when there are two vehicles, one for a single vehicle.
-        s = sweep(s.points, [2], with_silhouette=False)
-        if not s.ks or s.ks[0] < 2:
+        s = sweep(s.points, [2] if s.points.count() >= 2 else [], with_silhouette=False)
+        if not s.ks:
             return scores.withColumn("cluster_id", F.lit(0))
     k = s.best_k or s.ks[0]
     return materialize(renumber_by_risk(s.labels, scores, f"_k{k}"))
@@ -155,7 +177,7 @@ def split_low_segment(veh: DataFrame, names: rules.SubclusterNames = rules.CORE_
     means = veh.groupBy("cluster_id").agg(F.avg("risk_score").alias("_r"))
     low = means.orderBy(F.col("_r").asc_nulls_last(), "cluster_id").limit(1).collect()
     if not low:
-        return veh.withColumn("subcluster", F.lit(-1))
+        return veh.withColumn("subcluster", F.lit(-1)).withColumn("_unsplit", F.lit(False))
     low_id = low[0]["cluster_id"]
     members = veh.where(F.col("cluster_id") == low_id)
     size = members.count()
@@ -164,9 +186,9 @@ def split_low_segment(veh: DataFrame, names: rules.SubclusterNames = rules.CORE_
     k = fixed_k or (3 if size >= THREE_WAY_SPLIT else 2)
     points = feature_points(members, SUBCLUSTER_FEATURES)
     s = sweep(points, [k], with_silhouette=False)
-    sub = s.labels.select(*KEYS, F.col(f"_k{s.ks[0]}").alias("_sub"))
-    return (veh.join(sub, KEYS, "left")
-            .withColumn("subcluster", F.coalesce(F.col("_sub"), F.lit(-1)).cast("int")).drop("_sub")
+    sub = s.labels.select("_pid", F.col(f"_k{s.ks[0]}").alias("_sub"))
+    return (_with_id(veh).join(sub, "_pid", "left")
+            .withColumn("subcluster", F.coalesce(F.col("_sub"), F.lit(-1)).cast("int")).drop("_sub", "_pid")
             .withColumn("_unsplit", F.lit(False)))
 
 
@@ -207,8 +229,8 @@ def vehicle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stand_in_points(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = vehicle_scores(spark, data_dir)
     points = feature_points(scores, CLUSTER_FEATURES)
-    assigned = segments.stand_in_segments(scores).select(*KEYS, "cluster_id")
-    return points.join(assigned, KEYS)
+    assigned = _with_id(segments.stand_in_segments(scores)).select("_pid", "cluster_id")
+    return points.join(assigned, "_pid")
 
 
 def inertia_for_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +260,8 @@ def approx_silhouette(spark: SparkSession, data_dir: str, max_sample: int = 2000
 
 def _exploratory_sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sweep]:
     scores = exploratory_scores(spark, data_dir)
-    points = feature_points(scores, EXPLORATORY_FEATURES)
-    return scores, sweep(points, list(range(2, 10)))
+    root = dataset_path(spark, data_dir, "exploratory_sweep")
+    return scores, _stored_sweep(spark, root, lambda: sweep(feature_points(scores, EXPLORATORY_FEATURES), list(range(2, 10))))
 
 
 def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,17 +103,27 @@ def vehicle_summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.summary_cards(brands.brand_average(_labelled(spark, data_dir)))
 
 
-def vehicle_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A written buying brief for every vehicle with the facts it states."""
-    scores = _scores(spark, data_dir)
+def _brief_facts(scores: DataFrame) -> DataFrame:
     labelled = segments.attach_segment_labels(segments.stand_in_segments(scores))
-    enriched = brands.brand_peer_ratio(brands.brand_average(labelled)).withColumns({
+    return brands.brand_peer_ratio(brands.brand_average(labelled)).withColumns({
         "percentile_band": rules.percentile_band(F.col("risk_percentile")),
         "above_brand_average": F.coalesce(F.col("above"), F.lit(False)),
         "issue_pattern": rules.issue_pattern(F.col("subcluster_label")),
     })
-    best = brands.brand_ranking(scores, 30).where(F.col("position") <= 5)
-    return reports.vehicle_briefs(enriched, best)
+
+
+def vehicle_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A written buying brief for every vehicle with the facts it states."""
+    scores = _scores(spark, data_dir)
+    return reports.vehicle_briefs(_brief_facts(scores), brands.brand_ranking(scores, 30).where(F.col("position") <= 5))
+
+
+def answer_brief_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A written brief for every brief request, honest when the vehicle is unknown."""
+    scores = _scores(spark, data_dir)
+    requests = read_table(spark, data_dir, "app_requests")
+    rankings = brands.brand_rankings(scores, requests.where(F.col("kind") == "brief").select("min_complaints"))
+    return reports.answer_brief_requests(requests, _brief_facts(scores), rankings)
 
 
 def lookup_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:

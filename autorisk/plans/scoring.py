@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from autorisk.operators import cleaning, vehicles
 from autorisk.operators.stats import share_of_total, top_k
+from autorisk.session import dataset_path
+from autorisk.sources import store
 from autorisk.sources.tables import read_table
 
 VERDICT_COLUMNS = ["MAKETXT", "MODELTXT", "YEARTXT", "total_complaints", "risk_score", "risk_percentile",
@@ -29,9 +31,17 @@ def vehicle_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle with its severity, component risk, overall risk, rank, label and decision."""
+    """Every vehicle with its severity, component risk, overall risk, rank, label and decision.
+
+    The table is computed once for a state of the input tables and stored; lookups,
+    reports and segments read the stored copy.
+    """
+    root = dataset_path(spark, data_dir, "vehicle_scores")
+    if (current := store.read_current(spark, root)) is not None:
+        return current
     families = read_table(spark, data_dir, "component_families")
-    return vehicles.vehicle_scores(vehicle_aggregates(spark, data_dir), families)
+    store.write_version(vehicles.vehicle_scores(vehicle_aggregates(spark, data_dir), families), root)
+    return store.read_current(spark, root)
 
 
 def _verdicts(scores: DataFrame, descending: bool, k: int = 20) -> DataFrame:

@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir():
             # Spark adds a per-application subfolder; keep our tables beside it.
             return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="autorisk-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -60,10 +62,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A path below the shared folder that belongs to one input data folder.
 
-    Stored tables (versioned complaint table, model, exports) are kept apart per
-    input folder, so jobs over different inputs never merge into each other.
+    Stored tables (scores, versioned complaint table, model, exports) are kept apart
+    per input folder and state of its tables, so jobs over different inputs never
+    merge into each other, and a replaced table gives no stale rows.
     """
-    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(data_dir)
+    tables = folder.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(folder)
+    state = sorted((t.getPath().getName(), t.getLen(), t.getModificationTime()) for t in tables)
+    key = hashlib.sha1(repr((data_dir.rstrip("/"), state)).encode("utf-8")).hexdigest()[:16]
     return work_path(spark, "datasets", key, *parts)
 
 

@@ -96,9 +96,10 @@ def scan_raw_tsv(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in RAW_COLUMNS]
                           + [T.StructField("_extra", T.StringType(), True)])
-    lines = (spark.read.option("sep", "\t").option("header", "false").option("quote", "")
+    # An empty 50th field must not read as a missing one.
+    lines = (spark.read.option("sep", "\t").option("header", "false").option("quote", "").option("nullValue", "\u0000")
              .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    typed = lines.where(F.col("_extra").isNull()).drop("_extra")
+    typed = lines.where(F.col("_extra").isNull()).drop("_extra").replace("", None)
     return typed.select(
         *[F.col(n).try_cast("bigint").alias(n) if n in ID_COLUMNS else F.col(n) for n in RAW_COLUMNS]
     )

@@ -12,9 +12,12 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from autorisk.functions.text import null_tokens, parse_double, parse_integer
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -65,7 +68,8 @@ _READ_NULL_MARKER = "\u0000"
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV folder with a header; quotes, commas, tabs and line breaks survive."""
     (df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
-     .option("emptyValue", '""').option("encoding", "UTF-8").csv(path))
+     .option("emptyValue", '""').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -75,11 +79,25 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("nullValue", _READ_NULL_MARKER).csv(path))
 
 
+PREPARED_TYPES = {"CMPLID": "long", "YEARTXT": "int", "FAILDATE": "int", "INJURED": "double", "DEATHS": "double",
+                  "MILES": "double", "OCCURENCES": "double", "AGE": "double", "COMPDESC_len": "int"}
+
+
 def scan_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a prepared-complaint CSV with a header, every field as text, header names trimmed.
+    """Read a prepared-complaint CSV with a header, typed as the cleaning jobs expect it.
 
-    Types are applied afterwards by the cleaning jobs, so no inference pass runs.
+    Header names are trimmed.  Missing-value tokens become nulls, and so do numbers that
+    cannot be read; whole numbers may have a fraction of zeros.  No inference pass runs.
     """
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
            .option("multiLine", "true").option("inferSchema", "false").csv(path))
-    return raw.toDF(*[c.strip() for c in raw.columns])
+    raw = raw.toDF(*[c.strip() for c in raw.columns])
+
+    def typed(name: str) -> Column:
+        kind = PREPARED_TYPES.get(name)
+        if kind is None:
+            return null_tokens(F.col(name)).alias(name)
+        text = null_tokens(F.col(name))
+        return (parse_double(text) if kind == "double" else parse_integer(text, kind)).alias(name)
+
+    return raw.select(*[typed(c) for c in raw.columns])

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from autorisk.operators import kmeans
-from autorisk.plans import text
+from autorisk.operators import kmeans, narratives
+from autorisk.plans import clustering, reports, text
 
 
 def _points(spark, coords, labels=None):
@@ -56,8 +56,8 @@ def test_kmeans_recovers_planted_blobs_and_laws_hold(spark):
     x = np.concatenate([c + 0.3 * rng.randn(40, 3) for c in centres])
     truth = np.repeat([0, 1, 2], 40)
     pts = _points(spark, x)
-    fits = kmeans.fit_kmeans(pts, "features", [3], restarts=5, seed=42, key=F.col("_pid"))
-    labelled = kmeans.converge_assignment(pts, "features", fits[3].centers, "c")
+    fits = kmeans.fit_kmeans(pts, "features", [3], restarts=5, seed=42)
+    labelled = pts.withColumn("c", kmeans.nearest("features", kmeans.settle(pts, "features", fits[3])))
     got = {r._pid: r.c for r in labelled.collect()}
     pred = np.array([got[i] for i in range(len(x))])
     for t in range(3):
@@ -102,3 +102,41 @@ def test_vehicle_metrics_laws(spark, sf0001):
         labels.setdefault(r.cluster_id, set()).add(r.cluster_label)
     assert all(len(v) == 1 for v in labels.values())
     assert sorted(r.position for r in vm) == list(range(1, n + 1))
+
+
+def test_every_k_keeps_its_row_with_few_different_vectors(spark):
+    x = np.repeat(np.array([[0.0, 0.0], [5.0, 5.0], [9.0, 0.0]]), 4, axis=0)
+    s = clustering.sweep(_points(spark, x), [2, 3, 5], restarts=2)
+    assert s.ks == [2, 3, 5]
+    assert s.inertia[2] > 0 and abs(s.inertia[3]) < 1e-9 and abs(s.inertia[5]) < 1e-9
+
+
+def test_exploratory_run_keeps_vehicles_with_unknown_parts(spark, odd_dir):
+    keys = ["MAKETXT", "MODELTXT", "YEARTXT"]
+    scored = clustering.exploratory_scores(spark, odd_dir).select(keys).collect()
+    full = clustering.exploratory_metrics(spark, odd_dir).select(keys).collect()
+    assert sorted(map(str, scored)) == sorted(map(str, full))
+
+
+def test_a_reworded_complaint_is_prepared_once_per_narrative(spark, odd_dir):
+    rows = text.prepare_complaints(spark, odd_dir)
+    assert rows.count() == rows.distinct().count()
+
+
+def test_brief_requests_state_their_facts_in_order(spark, sf0001):
+    for r in reports.answer_brief_requests(spark, sf0001).collect():
+        facts = [f"{r.vehicles_total:,}", *(x for pair in zip(r.best_brands, r.brand_labels) for x in pair)]
+        if r.found:
+            facts += [r.MAKETXT, r.MODELTXT, str(r.YEARTXT), r.decision, r.risk_label, str(r.total_complaints), r.top_issue]
+        else:
+            assert r.decision is None
+            facts.append("too little information")
+        at = 0
+        for fact in facts:
+            at = r.brief.index(fact, at) + len(fact)
+
+
+def test_near_duplicate_narratives_ignore_only_form(spark):
+    rows = [(1, "Brake failed!"), (2, "brake  FAILED"), (3, "Brake failed!"), (4, "brake failed 2"), (5, None), (6, "...")]
+    got = narratives.same_but_for_form(spark.createDataFrame(rows, "CMPLID long, CDESCR string")).collect()
+    assert [tuple(r) for r in got] == [("Brake failed!", 2, 3, 1)]
