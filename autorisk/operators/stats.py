@@ -112,9 +112,15 @@ def ordered_position(df: DataFrame, lead: str, descending: bool, order: list[Col
     return ranked.withColumn(out, F.col(out).cast("int"))
 
 
-def text_prefix_bucket(col: Column) -> Column:
-    """A bucket that follows code-point order of strings: their first two code points."""
-    return (F.ascii(col).cast("long") * F.lit(1 << 21) + F.ascii(F.substring(col, 2, 1)).cast("long"))
+def range_bucketed(df: DataFrame, lead: str, out: str = "range") -> DataFrame:
+    """Store ``df`` with ``out``, a bucket that follows the order of ``lead``.
+
+    Spark samples the column and cuts it into ranges of about equal size, so common
+    beginnings of a text do not fill one bucket.  The stored copy keeps the ranges
+    the same for all later readers.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(ranges, F.col(lead).asc()).withColumn(out, F.spark_partition_id()))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, out: str = "position") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from autorisk.operators import cleaning, prep, vehicles
-from autorisk.operators.stats import materialize, position_by_buckets, small_position, text_prefix_bucket, top_k
+from autorisk.operators.stats import materialize, position_by_buckets, range_bucketed, small_position, top_k
 from autorisk.session import dataset_path
 from autorisk.sources import store
 from autorisk.sources.raw import parse_complaint_dump as parse, parsed_type_names, stored_schema
@@ -94,13 +94,12 @@ NARRATIVE_BATCHES = [(1, 0, 100000), (2, 100000, 150000), (3, 150000, 200000), (
 def narrative_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed positional batches of the narrative-ordered complaints.
 
-    Positions are computed per two-character prefix of the narrative, so no
-    single task orders the whole table; prefixes that start past the last batch
-    are skipped.
+    Positions are computed per range of narratives, so no single task orders the
+    whole table; ranges that start past the last batch are skipped.
     """
     end = max(b[2] for b in NARRATIVE_BATCHES)
     rows = scope_and_dedup_complaints(spark, data_dir).select("CMPLID", "CDESCR")
-    head = position_by_buckets(rows, text_prefix_bucket(F.col("CDESCR")), [F.col("CDESCR").asc()], "_pos", end)
+    head = position_by_buckets(range_bucketed(rows, "CDESCR"), F.col("range"), [F.col("CDESCR").asc()], "_pos", end)
     position = (F.col("_pos") - 1).cast("long")
     batch = None
     for number, lo, hi in NARRATIVE_BATCHES:

@@ -175,16 +175,24 @@ def test_term_counts_match_brute_force(spark):
     assert got == {w: (occ[w], docs[w]) for w in occ}
 
 
-def test_positions_by_text_prefix_follow_code_point_order(spark):
-    from autorisk.operators.stats import position_by_buckets, text_prefix_bucket
+def test_positions_by_text_range_follow_code_point_order(spark):
+    from autorisk.operators.stats import position_by_buckets, range_bucketed
 
     words = ["b", "a", "ab", "aa", "Z", "é", "漢", "😀", "a b", "", "ba", "bb"]
     df = spark.createDataFrame([(w,) for w in words], "w string")
-    ranked = position_by_buckets(df, text_prefix_bucket(F.col("w")), [F.col("w").asc()], "p", limit=8)
+    ranked = position_by_buckets(range_bucketed(df, "w"), F.col("range"), [F.col("w").asc()], "p", limit=8)
     got = [r.w for r in ranked.orderBy("p").collect()]
     assert got == sorted(words, key=lambda s: [ord(c) for c in s])[:8]
 
 
+def test_text_ranges_stay_even_where_most_texts_begin_alike(spark):
+    from autorisk.operators.stats import range_bucketed
+
+    df = spark.range(4000).select(F.concat(F.when(F.col("id") % 4 > 0, "THE CAR ").otherwise("A "), F.sha1(F.col("id").cast("string"))).alias("w"))
+    sizes = [r["count"] for r in range_bucketed(df, "w").groupBy("range").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 3
+
+
 VEH_SCHEMA = ("MAKETXT string, MODELTXT string, YEARTXT int, total_complaints long, risk_score double, "
               "risk_percentile double, crash_rate double, fire_rate double, injured_rate double")
 
