@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autorisk.operators.stats import scalar_struct
+from autorisk.operators.stats import column_quantiles, scalar_struct
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -22,10 +22,10 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
         aggs.append(F.struct(
             F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
             F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
             F.max(v).alias("max")).alias(c))
     wide = df.agg(*aggs)
     rows = wide.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("r")).select("r.*")
+    rows = rows.withColumn("_q", column_quantiles(df, columns, [0.25, 0.5, 0.75])[F.col("column_name")])
     return rows.select("column_name", "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"),
                        "min", F.col("_q").getItem(0).alias("p25"), F.col("_q").getItem(1).alias("p50"),
                        F.col("_q").getItem(2).alias("p75"), "max")

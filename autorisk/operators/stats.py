@@ -14,6 +14,9 @@ computed inside each bucket in parallel.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +47,52 @@ def clamp_to(col: Column, lo: Column, hi: Column) -> Column:
     return F.when(col < lo, lo).when(col > hi, hi).otherwise(col)
 
 
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, fractions: list[float]) -> DataFrame:
+    """One row per key with its exact, linearly interpolated quantiles of ``value``.
+
+    Returns ``key`` (a struct of ``keys``, in which nulls are equal) and the array
+    ``quantiles``; keys without values have no row.  Equal values are counted
+    first.  Totals per value bucket then tell which buckets hold the wanted ranks,
+    and only those are put in order, so no task ever holds a whole column or all
+    values of a common key.
+    """
+    v = F.col("_v")
+    values = df.select(F.struct(*keys).alias("key"), F.col(value).cast("double").alias("_v")).where(v.isNotNull())
+    # Buckets follow the order of the values and are finer near zero, where measures crowd.
+    # The stored counts keep the input from being read once for the totals and again for the order.
+    counts = materialize(values.groupBy("key", "_v").agg(F.count(F.lit(1)).alias("_n"))
+                         .withColumn("_bucket", F.signum(v) * F.floor(F.log1p(F.abs(v)) * 256)))
+    whole = Window.partitionBy("key")
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (counts.groupBy("key", "_bucket").agg(F.sum("_n").alias("_bucket_n"))
+              .withColumn("_offset", F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)))
+              .withColumn("_total", F.sum("_bucket_n").over(whole)))
+    places = [(F.col("_total") - 1) * F.lit(float(p)) for p in fractions]
+    ranks = [rank for place in places for rank in (F.floor(place), F.ceil(place))]
+
+    def holds(rank: Column, first: str, n: str) -> Column:
+        return (F.col(first) <= rank) & (rank < F.col(first) + F.col(n))
+
+    wanted = totals.where(reduce(or_, [holds(rank, "_offset", "_bucket_n") for rank in ranks]))
+    inside = Window.partitionBy("key", "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (counts.join(wanted.drop("_bucket_n"), ["key", "_bucket"])
+              .withColumn("_first", F.col("_offset") + F.coalesce(F.sum("_n").over(inside), F.lit(0))))
+    found = ranked.groupBy("key").agg(F.max("_total").alias("_total"), *[
+        F.max(F.when(holds(rank, "_first", "_n"), v)).alias(f"_at{i}") for i, rank in enumerate(ranks)])
+    between = [F.when(F.col(f"_at{2 * i}") == F.col(f"_at{2 * i + 1}"), F.col(f"_at{2 * i}")).otherwise(
+        (F.ceil(place) - place) * F.col(f"_at{2 * i}") + (place - F.floor(place)) * F.col(f"_at{2 * i + 1}"))
+        for i, place in enumerate(places)]
+    return found.select("key", F.array(*between).alias("quantiles"))
+
+
+def column_quantiles(df: DataFrame, columns: list[str], fractions: list[float]) -> Column:
+    """Scalar map from each column's name to the array of its exact quantiles; no entry for an empty column."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns])).alias("x")).select("x.*")
+    found = exact_quantiles(long, ["name"], "value", fractions)
+    return found.agg(F.map_from_entries(F.collect_list(F.struct("key.name", "quantiles")))).scalar()
+
+
 def _unit_bucket(value: Column, buckets: int, descending: bool = False) -> Column:
     """Monotone bucket of a value expected in [0, 1]; values outside go to the ends."""
     unit = F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
