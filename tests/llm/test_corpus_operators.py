@@ -134,6 +134,16 @@ def test_benchmark_windows_match_a_plain_search(spark, documents, rows):
     assert clean(texts[60][shown.spans[0].begin : shown.spans[0].end])[:30] == base[20:50]
 
 
+def test_benchmark_in_parts_gives_the_same_hits(spark, documents, rows, monkeypatch):
+    words = rows[60][1].split()
+    items = [(k, " ".join(words[k : k + 25])) for k in range(0, 90, 9)] + [(100, " ".join(words)), (101, "a b c d"), (101, "one")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = lambda: sorted(map(repr, contamination.find_benchmark_text(documents, benchmark).collect()))
+    whole = found()
+    monkeypatch.setattr(contamination, "MOST_BENCHMARK_WORDS", 40)
+    assert found() == whole
+
+
 def test_word_scores_match_plain_counts(documents, rows, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 50)
     learnt = Counter()
