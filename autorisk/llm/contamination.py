@@ -54,7 +54,7 @@ def _merged(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 class Matcher:
     """The automaton over all items, and the word runs that documents share with them."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int) -> None:
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int) -> None:
         self.window, self.ids, self.names = window, {}, [name for name, _ in items]
         self.words = [tuple(self.ids.setdefault(w, len(self.ids) + 1) for w in words) for _, words in items]
         block, places = window // 2 + 1, {}
@@ -103,7 +103,7 @@ def _placed(text: str, runs: list[tuple[int, int]]) -> list[dict[str, int]]:
     return [{"first": a, "last": b, "begin": chars(places[a][0]), "end": chars(places[b - 1][1])} for a, b in runs]
 
 
-def _parts(items: Iterable[tuple[str, str]], window: int) -> Iterator[list[tuple[str, bytes]]]:
+def _parts(items: Iterable[tuple[str | None, str]], window: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """Items as normalised text, in lists of at most MOST_BENCHMARK_WORDS words.
 
     A longer item is cut into pieces that overlap by a word less than a window, so that
@@ -133,7 +133,7 @@ def _scan(part, window: int):
                 runs, found = matcher.runs(words)
                 out["content"].append(hashlib.blake2b((text or "").encode("utf-8", "replace"), digest_size=16).digest())
                 out["n_words"].append(len(words))
-                out["items"].append(sorted({matcher.names[i] for i in found}))
+                out["items"].append(sorted({matcher.names[i] for i in found} - {None}))
                 out["runs"].append(_placed(text, runs) if runs else [])
             kinds = {"content": pa.binary(), "n_words": pa.int64(), "items": pa.list_(pa.string()), "runs": pa.list_(_RUN)}
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(out[k], t) for k, t in kinds.items())], ["doc_id", *kinds])
@@ -166,18 +166,19 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     when it lies in an occurrence of `window` consecutive words of an item, or of a
     shorter item's whole text.  items are the distinct ids, as text, of the items
     found; spans are the hit passages as character positions in the original text.
-    Null texts have no words; items without words or id are left out; equal items
-    are each reported; columns other than doc_id, item_id and text are ignored.
+    Null texts have no words; items without words are left out; the text of an item
+    without id is hit as any other, but adds nothing to items; equal items are each
+    reported; columns other than doc_id, item_id and text are ignored.
 
     The documents are scanned once for every MOST_BENCHMARK_WORDS words of the
     benchmark, of which a task holds no more at a time.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text").distinct()
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = _parts(items.collect() if size <= 8 * MOST_BENCHMARK_WORDS else items.toLocalIterator(), window)
     schema = _FOUND.format(id=documents.schema["doc_id"].dataType.simpleString())
 
-    def scanned(part: list[tuple[str, bytes]]) -> DataFrame:
+    def scanned(part: list[tuple[str | None, bytes]]) -> DataFrame:
         return documents.select("doc_id", "text").mapInArrow(_scan(documents.sparkSession.sparkContext.broadcast(part), window), schema)
 
     found = scanned(next(parts, []))

@@ -113,7 +113,7 @@ def test_mix_meets_its_targets_and_repeats(documents, rows):
 def test_benchmark_windows_match_a_plain_search(spark, documents, rows):
     clean = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))
     base = clean(rows[60][1])
-    items = [(1, " ".join(base[20:50])), (2, "a, b; C d"), (3, None), (4, "!!"), (5, " ".join(base[90:102])), (1, " ".join(base[20:50])), (6, " ".join(base[40:53]))]
+    items = [(1, " ".join(base[20:50])), (2, "a, b; C d"), (3, None), (4, "!!"), (5, " ".join(base[90:102])), (1, " ".join(base[20:50])), (6, " ".join(base[40:53])), (None, " ".join(base[60:80]))]
     found = contamination.find_benchmark_text(documents, spark.createDataFrame(items, "item_id long, text string"))
     want = Counter()
     for i, text in rows:
@@ -125,7 +125,7 @@ def test_benchmark_windows_match_a_plain_search(spark, documents, rows):
             for k in range(len(w) - n + 1):
                 if tuple(w[k : k + n]) in windows:
                     hit.update(range(k, k + n))
-                    names.add(str(item))
+                    names.update([str(item)] if item is not None else [])
         want[i, len(w), len(hit), tuple(sorted(names))] += 1
     got = found.collect()
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"])) for r in got) == want
