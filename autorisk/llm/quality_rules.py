@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from autorisk.llm.tables import stored
+from autorisk.llm.tables import key_columns, stored
 from autorisk.llm.words import BLANKS, words
 
 BUCKETS = 1 << 14
@@ -34,21 +34,22 @@ def text_measures(documents: DataFrame) -> DataFrame:
     """doc_id, counts of words, characters, symbols and repeats, and the hashed n-grams of each text."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    ids = ["doc_id", *key_columns(documents)]
     rows = documents.select(
-        "doc_id",
+        *ids,
         words("text").alias("words"),
         F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.coalesce(lines, F.array().cast("array<string>")).alias("lines"),
     )
     rows = rows.select(
-        "doc_id", "word_chars", "n_symbols",
+        *ids, "word_chars", "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
         F.transform("words", lambda w: F.hash(F.right(w, F.lit(ENDING_CHARACTERS)))).alias("endings"),
     )
-    kept = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines"]
+    kept = [*ids, "n_words", "word_chars", "n_symbols", "n_dup_lines"]
     rows = rows.select(*kept, _followers("hashes", F.xxhash64, REPEAT_WINDOW).alias("windows"), _followers("endings", lambda a, b: F.pmod(F.hash(a, b), F.lit(BUCKETS)), 2).alias("grams"))
     # Only texts in which a window repeats are sorted to find where.
     again = F.size(F.array_distinct("windows")) < F.size("windows")
@@ -84,7 +85,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, least_ratio: float =
     n-gram; a text without n-grams has 0.  base_failed marks texts of under 10 words or
     with over a fifth of their words in repeated passages; kept holds for the others
     whose log_ratio is at least `least_ratio`.  Null texts count as empty; rows that
-    repeat an id are judged each by its own text.  Without trusted documents every
+    repeat an id are judged each by its own text; a column row_key is kept.  Without trusted documents every
     ratio is near 0 and only the rules decide.
     """
     measures = stored(text_measures(documents), "measures", compression="none")

@@ -9,6 +9,11 @@ from autorisk.session import fresh_work_path
 BROADCAST_ROWS = 2_000_000
 
 
+def key_columns(frame: DataFrame) -> list[str]:
+    """The column row_key, if the frame has one: operators return it beside doc_id, which may repeat or be null."""
+    return [c for c in frame.columns if c == "row_key"]
+
+
 def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The frame written to the shared work folder and read back.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from autorisk.llm.logistic import fit_logistic, sigmoid
-from autorisk.llm.tables import stored
+from autorisk.llm.tables import key_columns, stored
 
 #: Labelled texts from which the voters are made, and documents from which the classifier learns.
 MOST_LABELLED = 20_000
@@ -97,7 +97,8 @@ def _find(clues: list[str]):
 
         for batch in batches:
             found = [hits(plain(t.as_py())) if clues else [] for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "held_out", "clues"])
+            kept = [c for c in batch.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.list_(pa.int64()))], [*kept, "clues"])
 
     return run
 
@@ -147,18 +148,20 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     these at most MOST_LABELLED, the first by hash.  The score, from 0 to 1, depends on
     the text alone.  Null and empty texts have no clues and get the lowest score; a
     null held_out counts as held out.  Rows that repeat an id are scored each by its own
-    text.  Without labels of both kinds, every document has score 0.
+    text; a column row_key is kept.  Without labels of both kinds, every document has
+    score 0.
     """
-    rows = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
+    ids = ["doc_id", *key_columns(documents)]
+    rows = documents.select(*ids, "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     chosen = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     open_rows = rows.where("not held_out").select("doc_id")
     chosen = stored(chosen.join(open_rows, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED), "labelled")
     labelled = stored(rows.join(F.broadcast(chosen), "doc_id").where("text is not null").select("text", "toxic").distinct(), "labelled_texts")
     clues = _clues(labelled)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    found = stored(rows.mapInArrow(_find(list(clues)), f"doc_id {kind}, held_out boolean, clues array<long>"), "found")
+    kinds = ", ".join(f"{c} {documents.schema[c].dataType.simpleString()}" for c in ids)
+    found = stored(rows.mapInArrow(_find(list(clues)), f"{kinds}, held_out boolean, clues array<long>"), "found")
     if not clues:
-        return found.select("doc_id", "held_out", F.lit(0.0).alias("score"))
+        return found.select(*ids, "held_out", F.lit(0.0).alias("score"))
 
     voters = [_voter(*clue) for clue in clues.items()]
     voter_of = F.array(*map(F.lit, voters))
@@ -181,4 +184,4 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     beta = fit_logistic(x, np.array([chance[r["votes"]] for r in sample]), np.array([r["count"] for r in sample], dtype=float), ridge=0.1)
     weights = F.array(*(F.lit(float(b)) for b in beta[:-1]))
     total = F.aggregate("clues", F.lit(float(beta[-1])), lambda sum_, k: sum_ + F.get(weights, k.cast("int")))
-    return found.select("doc_id", "held_out", (1 / (1 + F.exp(-total))).alias("score"))
+    return found.select(*ids, "held_out", (1 / (1 + F.exp(-total))).alias("score"))
