@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from autorisk.llm.components import connected_components
@@ -35,7 +36,7 @@ HOT_SAMPLE = 20_000
 HOT_COUNT = 10
 PRODUCT_CELLS = 1 << 23
 
-_SKETCH = "row_key long, doc_id {id}, n long, class binary, heads array<long>"
+_SKETCH = "row long, row_key long, doc_id {id}, n long, class binary, heads array<long>"
 _SETS = "class binary, n long, shingles array<long>"
 
 
@@ -56,16 +57,18 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 def _sketches(percent: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, row = WordHasher(), TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
+                rows = pa.array(np.arange(row, row + part.num_rows))
+                row += part.num_rows
                 sets = shingle_sets(part.column("text"), hasher, width)
                 need = [_least_overlap(len(s), percent) for s in sets]
                 heads = [s[: len(s) - k + len(s) // 10 + 1] for s, k in zip(sets, need)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row_key"), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_class_of(s) for s in sets], pa.binary()), _lists(heads)],
-                    ["row_key", "doc_id", "n", "class", "heads"],
+                    [rows, part.column("row_key"), part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_class_of(s) for s in sets], pa.binary()), _lists(heads)],
+                    ["row", "row_key", "doc_id", "n", "class", "heads"],
                 )
 
     return run
@@ -82,12 +85,27 @@ def _whole_sets(width: int):
     return run
 
 
+def _classes(sketches: DataFrame, percent: int) -> DataFrame:
+    """(mark, copies, first, row_key, needed): each class with its first row and the indexed shingles it must share."""
+    needed = F.floor(F.floor((percent * F.col("n") + 99) / 100) / 10) + 1
+    marked = sketches.where("n > 0").groupBy(F.xxhash64("class").alias("mark"))
+    return marked.agg(F.count("*").alias("copies"), F.min("row").alias("first"), F.min("row_key").alias("row_key"), F.min(needed).alias("needed"))
+
+
+def _index(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """(mark, heads), one row for each class: copies of a text would only repeat its shingles."""
+    copied = broadcast_if_small(classes.where("copies > 1").select("mark", "first"))
+    rows = sketches.where("n > 0").select("row", F.xxhash64("class").alias("mark"), "heads")
+    return rows.join(copied, "mark", "left").where("first is null or row = first").select("mark", "heads")
+
+
 def _possible(sketches: DataFrame, percent: int) -> DataFrame:
     """row_key of one document of each class that shares enough indexed shingles with other classes."""
-    index = sketches.withColumn("mark", F.xxhash64("class"))
-    every = F.greatest(F.lit(1), F.ceil(F.lit(sketches.count() / HOT_SAMPLE))).cast("long")
+    classes = stored(_classes(sketches, percent), "marks")
+    index = _index(sketches, classes)
+    every = F.greatest(F.lit(1), F.ceil(F.lit(classes.count() / HOT_SAMPLE))).cast("long")
     # Shingles that are common in a sample of bounded size are shared for certain; spreading
-    # them over the tasks keeps any one task from getting a third of all documents.
+    # them over the tasks keeps any one task from getting a third of all classes.
     common = (
         index.where(F.pmod("mark", every) == 0).select("mark", F.explode("heads").alias("shingle")).distinct()
         .groupBy("shingle").count().where(F.col("count") >= HOT_COUNT).select("shingle", F.lit(True).alias("common"))
@@ -98,9 +116,7 @@ def _possible(sketches: DataFrame, percent: int) -> DataFrame:
         entries.withColumn("shared", F.col("common").isNotNull() | (F.min("mark").over(column) < F.max("mark").over(column)))
         .where("shared").groupBy("mark").count()
     )
-    needed = F.floor(F.floor((percent * F.col("n") + 99) / 100) / 10) + 1
-    classes = index.where("n > 0").groupBy("mark").agg(F.count("*").alias("copies"), F.min("row_key").alias("row_key"), F.min(needed).alias("needed"))
-    return shared.join(classes, "mark").where("count >= copies * needed").select("row_key")
+    return shared.join(classes, "mark").where("count >= needed").select("row_key")
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:

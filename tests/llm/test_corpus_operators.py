@@ -71,6 +71,14 @@ def test_large_groups_are_multiplied_in_blocks(documents, monkeypatch):
     assert Counter(near_duplicates.similar_documents(documents).collect()) == Counter(whole)
 
 
+def test_copies_of_a_text_are_indexed_once(spark):
+    rows = [(k % 50, "one text that a third of all documents repeat") for k in range(100)] + [(k, f"text {k} that only a single one has") for k in range(100, 300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5).selectExpr("doc_id as row_key", "doc_id", "text")
+    sketches = near_duplicates.stored(documents.mapInArrow(near_duplicates._sketches(80, 5), near_duplicates._SKETCH.format(id="long")), "sketches")
+    index = near_duplicates._index(sketches, near_duplicates._classes(sketches, 80))
+    assert index.count() == index.select("mark").distinct().count() == 201
+
+
 def test_quality_measures_match_a_plain_count(documents, rows):
     want = Counter()
     for i, text in rows:
