@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from autorisk.llm.tables import key_columns, stored
+from autorisk.llm.tables import broadcast_if_small, key_columns, stored
 from autorisk.llm.words import BLANKS, words
 
 BUCKETS = 1 << 14
 ENDING_CHARACTERS = 3
 REPEAT_WINDOW = 5
-MOST_TRUSTED = 200_000
 #: Ratios are whole millionths, so that sums do not depend on their order.
 UNIT = 1_000_000
 #: Mean log ratio (natural) of an n-gram below which a document is rejected.
@@ -66,7 +65,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 def _log_ratios(measures: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row: for every bucket, log(trusted share / corpus share) in whole UNITs, with one added to each count."""
-    sample = F.broadcast(trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED))
+    sample = broadcast_if_small(stored(trusted.select("doc_id").distinct(), "trusted"))
     grams = lambda rows, name: rows.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias(name))
     buckets = measures.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("gram"))
     counts = buckets.join(grams(measures, "raw"), "gram", "left").join(grams(measures.join(sample, "doc_id", "left_semi"), "good"), "gram", "left").fillna(0)
@@ -80,8 +79,8 @@ def _log_ratios(measures: DataFrame, trusted: DataFrame) -> DataFrame:
 def judge_quality(documents: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
     """Quality measures and verdict for every row of `documents` (doc_id, text).
 
-    `trusted` (doc_id) names documents of known good quality; the first MOST_TRUSTED of
-    them by hash give the target multinomial.  log_ratio is a text's mean log ratio per
+    `trusted` (doc_id) names documents of known good quality; all of them give the
+    target multinomial.  log_ratio is a text's mean log ratio per
     n-gram; a text without n-grams has 0.  base_failed marks texts of under 10 words or
     with over a fifth of their words in repeated passages; kept holds for the others
     whose log_ratio is at least `least_ratio`.  Null texts count as empty; rows that

@@ -94,6 +94,13 @@ def test_quality_measures_match_a_plain_count(documents, rows):
     assert not any(r.kept and r.base_failed for r in judged)
 
 
+def test_every_trusted_document_counts(spark):
+    trusted = spark.range(200_001).withColumnRenamed("id", "doc_id")
+    last = trusted.orderBy(F.desc(F.xxhash64("doc_id"))).first().doc_id
+    documents = spark.createDataFrame([(last, "the only trusted text of this small corpus")], "doc_id long, text string")
+    assert quality_rules.judge_quality(documents, trusted).first().log_ratio == 0
+
+
 def test_mix_meets_its_targets_and_repeats(documents, rows):
     plan = mixing.plan_mix(documents).collect()
     assert len(plan) == len(rows)
