@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from autorisk.llm.common_lines import drop_common_lines
 from autorisk.llm.contamination import find_benchmark_text, is_contaminated
 from autorisk.llm.language_model import read_pieces, score_texts
 from autorisk.llm.mixing import plan_mix
@@ -94,3 +95,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"), "spans",
     )
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses because ten or more documents have them, and the hash of what stays."""
+    kept = drop_common_lines(read_table(spark, data_dir, "documents"), min_documents=10, min_characters=1)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

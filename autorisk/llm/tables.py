@@ -14,7 +14,7 @@ def key_columns(frame: DataFrame) -> list[str]:
     return [c for c in frame.columns if c == "row_key"]
 
 
-def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(frame: DataFrame, name: str, compression: str = "snappy", partition_by: str | None = None) -> DataFrame:
     """The frame written to the shared work folder and read back.
 
     This cuts the lineage: a lost executor costs only the tasks it ran, and
@@ -22,7 +22,7 @@ def stored(frame: DataFrame, name: str, compression: str = "snappy") -> DataFram
     with compression "none" they take no native buffers either.
     """
     path = fresh_work_path(frame.sparkSession, name)
-    frame.write.parquet(path, compression=compression)
+    frame.write.parquet(path, compression=compression, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
