@@ -111,14 +111,18 @@ SELECT number, level, beside, digest FROM climb
 
 
 def _climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For every leaf the digests beside its path, and what the path folds to at the root."""
-    conf = leaves.sparkSession.conf
+    """number, proof (the digests beside the leaf's path) and folded (what the path gives at the root)."""
+    steps = leaves.sparkSession.sql(CLIMB, leaves=leaves, nodes=nodes)
+    path = F.transform(F.sort_array(F.collect_list(F.struct("level", "beside"))), lambda x: F.hex(x["beside"]))
+    return steps.groupBy("number").agg(F.unhex(F.array_join(path, "")).alias("proof"), F.max_by("digest", "level").alias("folded"))
+
+
+def _stored_without_row_limit(frame: DataFrame) -> DataFrame:
+    conf = frame.sparkSession.conf
     limit = conf.get(ROW_LIMIT)
     conf.set(ROW_LIMIT, "-1")
     try:
-        steps = leaves.sparkSession.sql(CLIMB, leaves=leaves, nodes=nodes)
-        path = F.transform(F.sort_array(F.collect_list(F.struct("level", "beside"))), lambda x: F.hex(x["beside"]))
-        return stored(steps.groupBy("number").agg(F.unhex(F.array_join(path, "")).alias("proof"), F.max_by("digest", "level").alias("folded")), "paths")
+        return stored(frame, "paths")
     finally:
         conf.set(ROW_LIMIT, limit)
 
@@ -153,7 +157,9 @@ def audit_rows(rows: DataFrame) -> DataFrame:
     climbing = placed.select("number", block("number").alias("block"), _parent(F.lit(0)).alias("parent"), _seat().alias("seat"), "received")
     paths = _climb(climbing, stored(reduce(DataFrame.unionByName, linked), "nodes")) if linked else climbing.select("number", F.lit(b"").alias("proof"), F.col("received").alias("folded"))
     named = tops.select("tree", F.col("digest").alias("subroot"))
-    found = placed.join(broadcast_if_small(named), "tree").join(paths, "number").withColumn("root", root.select("digest").scalar())
+    # The proofs are long and already dealt by number: they are joined before they are stored, and move once.
+    found = _stored_without_row_limit(paths.join(placed.join(broadcast_if_small(named), "tree"), "number").select("doc_id", "leaf", "subroot", "proof", "folded"))
+    top = root.select("digest").scalar()
     return found.select(
-        "doc_id", _hex(F.col("leaf")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"), _hex(F.col("root")).alias("root"), _hex(F.col("proof")).alias("proof"),
-        _hex(F.col("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+        "doc_id", _hex(F.col("leaf")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"), _hex(top).alias("root"), _hex(F.col("proof")).alias("proof"),
+        _hex(F.col("folded")).alias("folded_root"), (F.col("folded") == top).alias("verified"))
