@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from autorisk.operators.stats import scalar_struct
+from autorisk.operators.stats import scalar_struct, with_statistics
 
 BRAND_LABELS = ["Excelente", "Buena", "Precaución", "Riesgosa"]
 FLAT_BRAND_LABEL = "Sin suficiente dispersión"
@@ -94,6 +94,17 @@ def brand_ranking(veh: DataFrame, min_complaints: int = 30) -> DataFrame:
     return brand_rankings(veh, thresholds).select(*BRAND_COLUMNS)
 
 
+def ranking_by_snapshot(veh: DataFrame, by: list[str], min_complaints: int = 30) -> DataFrame:
+    """`brand_ranking` of every snapshot; one without a vehicle of enough complaints ranks all its vehicles."""
+    enough = F.col("total_complaints") >= min_complaints
+    rows, any_ = with_statistics(veh, by, enough=F.max(enough))
+    pool = rows.where(enough | ~any_["enough"])
+    ranked = pool.groupBy(*by, "MAKETXT").agg(
+        F.count_distinct("MODELTXT").alias("models"), F.sum("total_complaints").alias("total_complaints"),
+        *[F.avg(source).alias(name) for name, source in _MEANS.items()])
+    return label_brands(ranked, by).select(*by, *BRAND_COLUMNS)
+
+
 def brand_average(veh: DataFrame) -> DataFrame:
     """Add the unweighted mean risk of the make's vehicles, the gap and whether it is above."""
     means = veh.groupBy("MAKETXT").agg(F.avg("risk_score").alias("brand_avg_risk"))

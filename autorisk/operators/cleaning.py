@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from autorisk.functions.rules import OTHER_FAMILY
 from autorisk.functions.text import strip_space
-from autorisk.operators.stats import clamp_to, scalar_struct
+from autorisk.operators.stats import clamp_to, column_quantiles, exact_quantiles
 
 TEXT_COLUMNS = ["MAKETXT", "MODELTXT", "COMPDESC", "CDESCR"]
 # Component paths that say nothing about the failing part (compared upper-cased).
@@ -25,12 +25,20 @@ def decode_flag(col):
     return F.when(col == "Y", F.lit(1)).when(col == "N", F.lit(0))
 
 
-def winsorize(df: DataFrame, columns: list[str], lo: float = 0.01, hi: float = 0.99) -> DataFrame:
-    """Clamp each column to its own linearly interpolated quantiles; nulls stay null."""
-    bounds = scalar_struct(df, **{c: F.percentile(F.col(c), F.array(F.lit(lo), F.lit(hi))) for c in columns})
-    return df.withColumns({
-        c: clamp_to(F.col(c), bounds[c].getItem(0), bounds[c].getItem(1)) for c in columns
-    })
+def winsorize(df: DataFrame, columns: list[str], lo: float = 0.01, hi: float = 0.99,
+              by: list[str] | None = None) -> DataFrame:
+    """Clamp each column to its own linearly interpolated quantiles; nulls stay null.
+
+    With `by`, the quantiles are those of each snapshot.
+    """
+    if by:
+        for c in columns:
+            bounds = exact_quantiles(df, by, c, [lo, hi]).select(*[F.col("key")[k].alias(k) for k in by], F.col("quantiles").alias("_bounds"))
+            df = df.join(F.broadcast(bounds), by, "left")
+            df = df.withColumn(c, clamp_to(F.col(c), F.col("_bounds")[0], F.col("_bounds")[1])).drop("_bounds")
+        return df
+    bounds = column_quantiles(df, columns, [lo, hi])
+    return df.withColumns({c: clamp_to(F.col(c), bounds[c][0], bounds[c][1]) for c in columns})
 
 
 def attach_family(df: DataFrame, families: DataFrame) -> DataFrame:
@@ -70,10 +78,10 @@ def usable_complaints(prepared: DataFrame) -> DataFrame:
     return df
 
 
-def clean_complaints(prepared: DataFrame, families: DataFrame) -> DataFrame:
+def clean_complaints(prepared: DataFrame, families: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Core cleaning: normalise text and flags, drop unusable rows, clamp, map families."""
     cols = prepared.columns
-    df = winsorize(usable_complaints(prepared), ["MILES", "OCCURENCES"])
+    df = winsorize(usable_complaints(prepared), ["MILES", "OCCURENCES"], by=by)
     df = df.withColumn("OCCURENCES", F.coalesce(F.col("OCCURENCES"), F.lit(1.0)))
     df = attach_family(df, families)
     return df.select(*cols, "compdesc_clean", "compdesc_lvl1", "component_family")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from autorisk.operators.stats import scalar_struct
+from autorisk.operators.stats import with_statistics
 from autorisk.sources.raw import LOAD_COLUMNS, RAW_COLUMNS
 from autorisk.functions.text import parse_yyyymmdd, null_tokens
 
@@ -53,20 +53,30 @@ def scope(parsed: DataFrame, scope_lists: DataFrame) -> DataFrame:
             .join(models, F.upper(F.col("MODELTXT")) == F.col("_model"), "left_semi"))
 
 
+def with_age(parsed: DataFrame) -> DataFrame:
+    """FAILDATE cut to the failure year, and AGE, the years from the model year to it."""
+    df = parsed.withColumn("FAILDATE", failure_year(F.col("FAILDATE")))
+    return df.withColumn("AGE", (F.col("FAILDATE") - F.col("YEARTXT")).cast("double"))
+
+
 def scope_and_dedup(parsed: DataFrame, scope_lists: DataFrame) -> DataFrame:
     """Scoped, aged, mean-imputed complaints with one record per exact narrative."""
+    return age_and_dedup(scope(parsed, scope_lists))
+
+
+def age_and_dedup(scoped: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """What `scope_and_dedup` does after scoping; with `by`, within each snapshot."""
     lo, hi = YEAR_RANGE
-    df = scope(parsed, scope_lists).withColumn("FAILDATE", failure_year(F.col("FAILDATE")))
+    df = with_age(scoped)
     df = df.where(F.col("YEARTXT").between(lo, hi) & F.col("FAILDATE").between(lo, hi))
-    age = (F.col("FAILDATE") - F.col("YEARTXT")).cast("double")
-    df = df.withColumn("AGE", age).where(F.col("AGE") >= -1).withColumn("AGE", F.abs(F.col("AGE")))
-    mean_miles = scalar_struct(df, m=F.avg("MILES"))["m"]
-    df = df.withColumns({"MILES": F.coalesce(F.col("MILES"), mean_miles),
+    df = df.where(F.col("AGE") >= -1).withColumn("AGE", F.abs(F.col("AGE")))
+    df, mean = with_statistics(df, by or [], miles=F.avg("MILES"))
+    df = df.withColumns({"MILES": F.coalesce(F.col("MILES"), mean["miles"]),
                          "COMPDESC_len": component_length(F.col("COMPDESC"))})
-    return keep_one_per_narrative(df, PREPARED_COLUMNS)
+    return keep_one_per_narrative(df, PREPARED_COLUMNS, by=by)
 
 
-def keep_one_per_narrative(df: DataFrame, columns: list[str], copies: bool = False) -> DataFrame:
+def keep_one_per_narrative(df: DataFrame, columns: list[str], copies: bool = False, by: list[str] | None = None) -> DataFrame:
     """One row per non-null exact narrative, the record with the most specific component.
 
     Records that tie on every preference (copies with different contents) are
@@ -77,9 +87,9 @@ def keep_one_per_narrative(df: DataFrame, columns: list[str], copies: bool = Fal
     aggs = [F.min(F.struct(preference.alias("first"), payload.alias("row"))).alias("_kept")]
     if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = df.where(F.col("CDESCR").isNotNull()).groupBy("CDESCR").agg(*aggs)
+    out = df.where(F.col("CDESCR").isNotNull()).groupBy(*(by or []), "CDESCR").agg(*aggs)
     extra = ["copies"] if copies else []
-    return out.select(*[F.col("CDESCR") if c == "CDESCR" else F.col(f"_kept.row.{c}").alias(c) for c in columns], *extra)
+    return out.select(*(by or []), *[F.col("CDESCR") if c == "CDESCR" else F.col(f"_kept.row.{c}").alias(c) for c in columns], *extra)
 
 
 def dedup_narratives(parsed: DataFrame) -> DataFrame:
@@ -108,11 +118,14 @@ def quarantine_reasons(parsed: DataFrame) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
 
 
-def split_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def with_quarantine_reasons(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("reasons", quarantine_reasons(parsed))
+
+
+def split_quarantine(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows, bad rows with their reasons); repeated rows are kept as often as they occur."""
-    tagged = parsed.withColumn("reasons", quarantine_reasons(parsed))
-    good = tagged.where(F.size("reasons") == 0).drop("reasons")
-    bad = tagged.where(F.size("reasons") > 0).select("CMPLID", "load_file", "loaded_at", "reasons")
+    good = judged.where(F.size("reasons") == 0).drop("reasons")
+    bad = judged.where(F.size("reasons") > 0).select("CMPLID", "load_file", "loaded_at", "reasons")
     return good, bad
 
 

@@ -42,6 +42,18 @@ def scalar_struct(df: DataFrame, **aggs: Column) -> dict[str, Column]:
     return {name: struct.getField(name) for name in aggs}
 
 
+def with_statistics(df: DataFrame, by: list[str], **aggs: Column) -> tuple[DataFrame, dict[str, Column]]:
+    """Statistics of the whole table or, with `by`, of each group, to use beside its rows.
+
+    Returns the table and a column for each statistic.  Groups are snapshots (months, years),
+    so their statistics are a few rows that go to every task; drop `_statistics` after use.
+    """
+    if not by:
+        return df, scalar_struct(df, **aggs)
+    found = df.groupBy(*by).agg(F.struct(*[agg.alias(name) for name, agg in aggs.items()]).alias("_statistics"))
+    return df.join(F.broadcast(found), by), {name: F.col("_statistics").getField(name) for name in aggs}
+
+
 def clamp_to(col: Column, lo: Column, hi: Column) -> Column:
     """Clamp keeping nulls (``least``/``greatest`` would turn a null into a bound)."""
     return F.when(col < lo, lo).when(col > hi, hi).otherwise(col)
@@ -52,16 +64,16 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, fractions: list[
 
     Returns ``key`` (a struct of ``keys``, in which nulls are equal) and the array
     ``quantiles``; keys without values have no row.  Equal values are counted
-    first.  Totals per value bucket then tell which buckets hold the wanted ranks,
-    and only those are put in order, so no task ever holds a whole column or all
-    values of a common key.
+    first and dealt to ranges of about even size.  Totals per range then tell where the
+    wanted ranks are, and only those ranges are put in order, so no task ever holds a
+    whole column or all values of a common key, however close together they lie.
     """
     v = F.col("_v")
     values = df.select(F.struct(*keys).alias("key"), F.col(value).cast("double").alias("_v")).where(v.isNotNull())
-    # Buckets follow the order of the values and are finer near zero, where measures crowd.
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The stored counts keep the input from being read once for the totals and again for the order.
     counts = materialize(values.groupBy("key", "_v").agg(F.count(F.lit(1)).alias("_n"))
-                         .withColumn("_bucket", F.signum(v) * F.floor(F.log1p(F.abs(v)) * 256)))
+                         .repartitionByRange(ranges, "key", "_v").withColumn("_bucket", F.spark_partition_id()))
     whole = Window.partitionBy("key")
     before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = (counts.groupBy("key", "_bucket").agg(F.sum("_n").alias("_bucket_n"))

@@ -13,8 +13,7 @@ from autorisk.functions import rules
 from autorisk.operators import brands, kmeans, segments
 from autorisk.operators.stats import materialize, ordered_position
 from autorisk.plans.profiling import exploratory_scores
-from autorisk.plans.scoring import vehicle_scores
-from autorisk.session import dataset_path
+from autorisk.plans.scoring import SCORED_TABLES, published_root, vehicle_scores
 from autorisk.sources import store
 
 KEYS = ["MAKETXT", "MODELTXT", "YEARTXT"]
@@ -117,7 +116,7 @@ def _diagnostic_sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sw
         points = feature_points(scores, CLUSTER_FEATURES)
         return sweep(points, candidate_ks(points.count()))
 
-    return scores, _stored_sweep(spark, dataset_path(spark, data_dir, "segment_sweep"), compute)
+    return scores, _stored_sweep(spark, store.table_root(spark, data_dir, "segment_sweep", SCORED_TABLES), compute)
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +214,12 @@ def assign_subclusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full vehicle table: scores, segments and subsegments, riskiest first."""
+    """The full vehicle table: scores, segments and subsegments, riskiest first; the published one if there is one."""
+    published = store.read_current(spark, published_root(spark, data_dir, "vehicle_metrics"))
+    return compute_vehicle_metrics(spark, data_dir) if published is None else published
+
+
+def compute_vehicle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     from autorisk.operators.vehicles import SCORE_COLUMNS
 
     veh = _segmented_metrics(spark, data_dir)
@@ -260,7 +264,7 @@ def approx_silhouette(spark: SparkSession, data_dir: str, max_sample: int = 2000
 
 def _exploratory_sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sweep]:
     scores = exploratory_scores(spark, data_dir)
-    root = dataset_path(spark, data_dir, "exploratory_sweep")
+    root = store.table_root(spark, data_dir, "exploratory_sweep", SCORED_TABLES)
     return scores, _stored_sweep(spark, root, lambda: sweep(feature_points(scores, EXPLORATORY_FEATURES), list(range(2, 10))))
 
 

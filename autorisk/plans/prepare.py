@@ -8,10 +8,9 @@ from pyspark.sql import types as T
 
 from autorisk.operators import cleaning, prep, vehicles
 from autorisk.operators.stats import materialize, position_by_buckets, range_bucketed, small_position, top_k
-from autorisk.session import dataset_path
 from autorisk.sources import store
 from autorisk.sources.raw import parse_complaint_dump as parse, parsed_type_names, stored_schema
-from autorisk.sources.tables import read_table
+from autorisk.sources.tables import read_table, table_files, table_path
 
 
 def parsed_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,25 +52,35 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records the scoring cannot use, each with its reasons, stored as a quarantine table."""
-    _, bad = prep.split_quarantine(parsed_dump(spark, data_dir))
-    root = dataset_path(spark, data_dir, "quarantine")
+    """Raw records the scoring cannot use, each with its reasons, stored as a quarantine table.
+
+    The good records go on to cleaning: they are stored beside it as the cleaning leaves them.
+    """
+    good, bad = prep.split_quarantine(prep.with_quarantine_reasons(parsed_dump(spark, data_dir)))
+    store.write_version(cleaning.usable_complaints(prep.with_age(good)), store.table_root(spark, data_dir, "accepted"))
+    root = store.table_root(spark, data_dir, "quarantine")
     store.write_version(bad, root)
     return store.read_current(spark, root)
 
 
 def upsert_complaint_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries into the table keyed by complaint id, keeping each id's latest version.
+    """Merge new deliveries into the table keyed by complaint id, keeping each id's latest version.
 
-    The merge reads the current stored table (if any), combines it with the
-    deliveries and stores the result as a new version; re-running it with the
-    same deliveries leaves the table unchanged.
+    The stored table remembers the files merged into it, so only new ones are read; without
+    any it stays as it is.  When a merged file has changed or is gone, the deliveries were
+    rewritten, and the table is made anew from what is there.
     """
-    root = dataset_path(spark, data_dir, "complaint_versions")
+    root, path = store.table_root(spark, data_dir, "complaint_versions"), table_path(data_dir, "complaint_dump")
+    files = materialize(table_files(spark, path))
+    merged = store.read_merged_files(spark, root)
     deliveries = read_table(spark, data_dir, "complaint_dump")
-    current = store.read_current(spark, root, stored_schema())
-    rows = deliveries if current is None else current.unionByName(deliveries)
-    store.write_version(prep.latest_versions(rows), root)
+    if merged is not None and merged.exceptAll(files).isEmpty():
+        new = [row.path for row in files.exceptAll(merged).select("path").collect()]
+        current = store.read_current(spark, root, stored_schema())
+        if not new:
+            return current
+        deliveries = current.unionByName(spark.read.schema(stored_schema()).parquet(*new))
+    store.write_merged_files(files, store.write_version(prep.latest_versions(deliveries), root))
     return store.read_current(spark, root, stored_schema())
 
 
@@ -123,7 +132,7 @@ def prepared_schema(df: DataFrame) -> T.StructType:
 def write_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scoped, deduplicated complaints as CSV with a header and read them back."""
     rows = scope_and_dedup_complaints(spark, data_dir)
-    path = dataset_path(spark, data_dir, "prepared_csv")
+    path = store.table_root(spark, data_dir, "prepared_csv")
     store.write_csv(rows, path)
     return store.read_csv(spark, path, prepared_schema(rows))
 
@@ -131,7 +140,8 @@ def write_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_to_vehicle_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end from raw records: scope and deduplicate, clean, aggregate and score vehicles."""
     families = read_table(spark, data_dir, "component_families")
-    prepared = scope_and_dedup_complaints(spark, data_dir)
+    # Scoring reads few columns several times: without the narratives the deduplicated rows are cheap to keep.
+    prepared = materialize(scope_and_dedup_complaints(spark, data_dir).drop("CDESCR"))
     clean = cleaning.clean_complaints(prepared, families)
     return vehicles.vehicle_scores(vehicles.vehicle_aggregates(clean), families)
 
@@ -139,13 +149,13 @@ def raw_to_vehicle_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_risk_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the vehicle and brand tables once and store them for later lookups and reports."""
     from autorisk.operators import brands
-    from autorisk.plans.clustering import vehicle_metrics
+    from autorisk.plans.clustering import compute_vehicle_metrics
+    from autorisk.plans.scoring import published_root
 
-    metrics = materialize(vehicle_metrics(spark, data_dir))
-    ranking = brands.brand_ranking(metrics, 30)
+    metrics = materialize(compute_vehicle_metrics(spark, data_dir))
     out = []
-    for name, df in (("vehicle_metrics", metrics), ("brand_ranking", ranking)):
-        root = dataset_path(spark, data_dir, "published", name)
+    for name, df in (("vehicle_metrics", metrics), ("brand_ranking", brands.brand_ranking(metrics, 30))):
+        root = published_root(spark, data_dir, name)
         store.write_version(df, root)
         stored = store.read_current(spark, root)
         out.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))

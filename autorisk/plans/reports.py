@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from autorisk.functions import rules
 from autorisk.operators import brands, reports, segments
-from autorisk.plans.scoring import vehicle_scores
+from autorisk.plans.scoring import published_root, vehicle_scores
+from autorisk.sources import store
 from autorisk.sources.tables import read_table
 
 KEYS = ["MAKETXT", "MODELTXT", "YEARTXT"]
@@ -23,8 +24,16 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicle_scores(spark, data_dir)
 
 
-def brand_ranking(spark: SparkSession, data_dir: str, min_complaints: int = 30) -> DataFrame:
-    """Makes ranked by the mean risk of their well-reported vehicles, with quartile labels."""
+#: Complaints that a vehicle needs to count for its make in the published ranking.
+PUBLISHED_MIN_COMPLAINTS = 30
+
+
+def brand_ranking(spark: SparkSession, data_dir: str, min_complaints: int = PUBLISHED_MIN_COMPLAINTS) -> DataFrame:
+    """Makes ranked by the mean risk of their well-reported vehicles, with quartile labels; the published table if it fits."""
+    if min_complaints == PUBLISHED_MIN_COMPLAINTS:
+        published = store.read_current(spark, published_root(spark, data_dir, "brand_ranking"))
+        if published is not None:
+            return published
     return brands.brand_ranking(_scores(spark, data_dir), min_complaints)
 
 

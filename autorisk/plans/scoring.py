@@ -10,15 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autorisk.operators import cleaning, vehicles
-from autorisk.operators.stats import share_of_total, top_k
-from autorisk.session import dataset_path
+from autorisk.operators.stats import materialize, share_of_total, top_k
 from autorisk.sources import store
 from autorisk.sources.tables import read_table
 
+#: The tables that vehicle scores, and all that is made from them, depend on.
+SCORED_TABLES = ["complaint_extract", "component_families"]
 VERDICT_COLUMNS = ["MAKETXT", "MODELTXT", "YEARTXT", "total_complaints", "risk_score", "risk_percentile",
                    "risk_label", "decision", "crash_rate", "fire_rate", "injured_rate", "top_issue"]
 
 
+def published_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the published form of a risk table is stored for the present state of its input."""
+    return store.table_root(spark, data_dir, f"published/{name}", SCORED_TABLES)
+
+
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaint fact table: prepared complaints cleaned with the core rules."""
     return cleaning.clean_complaints(read_table(spark, data_dir, "complaint_extract"),
@@ -36,7 +42,7 @@ def vehicle_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is computed once for a state of the input tables and stored; lookups,
     reports and segments read the stored copy.
     """
-    root = dataset_path(spark, data_dir, "vehicle_scores")
+    root = store.table_root(spark, data_dir, "vehicle_scores", SCORED_TABLES)
     if (current := store.read_current(spark, root)) is not None:
         return current
     families = read_table(spark, data_dir, "component_families")
@@ -76,3 +82,11 @@ def make_year_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("severity_score").alias("avg_severity_score"),
         F.avg((F.col("decision") == "Recomendado").cast("double")).alias("recommended_share"),
     ))
+
+
+def score_prepared_csv(spark: SparkSession, path: str, families: DataFrame) -> DataFrame:
+    """Score every vehicle straight from a prepared complaint CSV, the form in which such data are handed over."""
+    prepared = store.scan_prepared_csv(spark, path)
+    # A quoted field can span lines, so Spark reads each file whole: it is parsed once and kept.
+    clean = cleaning.clean_complaints(materialize(prepared.drop("CDESCR")), families)
+    return vehicles.vehicle_scores(vehicles.vehicle_aggregates(clean), families)

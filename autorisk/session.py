@@ -8,7 +8,6 @@ test run) is a fresh local folder created and registered.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
@@ -21,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -59,21 +59,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts])
 
 
-def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A path below the shared folder that belongs to one input data folder.
-
-    Stored tables (scores, versioned complaint table, model, exports) are kept apart
-    per input folder and state of its tables, so jobs over different inputs never
-    merge into each other, and a replaced table gives no stale rows.
-    """
-    sc = spark.sparkContext
-    folder = sc._jvm.org.apache.hadoop.fs.Path(data_dir)
-    tables = folder.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(folder)
-    state = sorted((t.getPath().getName(), t.getLen(), t.getModificationTime()) for t in tables)
-    key = hashlib.sha1(repr((data_dir.rstrip("/"), state)).encode("utf-8")).hexdigest()[:16]
-    return work_path(spark, "datasets", key, *parts)
-
-
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A path below the shared folder that no earlier run used."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made removed when its JVM ends; lazy results may read it until then."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).deleteOnExit(folder)

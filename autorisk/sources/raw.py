@@ -48,8 +48,8 @@ def read_complaint_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(stored_schema()).parquet(path)
 
 
-def parse_complaint_dump(raw: DataFrame) -> DataFrame:
-    """Type the raw records: trim, null tokens, guarded numbers and calendar dates."""
+def parse_complaint_dump(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Type the raw records: trim, null tokens, guarded numbers and calendar dates; columns to `keep` stay as they are."""
     out = []
     for name in RAW_COLUMNS:
         col = F.col(name)
@@ -65,7 +65,7 @@ def parse_complaint_dump(raw: DataFrame) -> DataFrame:
             out.append(parse_yyyymmdd(text).alias(name))
         else:
             out.append(text.alias(name))
-    out += [F.col(c) for c in LOAD_COLUMNS]
+    out += [F.col(c) for c in LOAD_COLUMNS + (keep or [])]
     return raw.select(*out)
 
 

@@ -9,6 +9,7 @@ and a failed write leaves the previous version current.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -16,7 +17,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from autorisk.functions.text import null_tokens, parse_double, parse_integer
+from autorisk.functions.text import NULL_TOKENS, parse_integer
+from autorisk.session import remove_at_exit, work_path
+from autorisk.sources.tables import table_state
+
+#: Part of the path of stored results; raised when the same input gives other results than before.
+FORMAT = "2"
+#: The version that this run wrote last, by the root of its table.
+_written: dict[str, str] = {}
+
+
+def table_root(spark: SparkSession, data_dir: str, name: str, made_from: list[str] | None = None) -> str:
+    """Where the table `name` of one data folder is stored, below the shared folder.
+
+    With `made_from`, the input tables it is computed from, every state of these has a
+    place of its own, so a result is never read after its input has changed.
+    """
+    folder = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    state = [table_state(spark, data_dir, made_from)] if made_from else []
+    return work_path(spark, "datasets", FORMAT, folder, *state, name)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,9 +63,15 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the new current version of the table at ``root``; returns its path."""
+    """Write ``df`` as the new current version of the table at ``root``; returns its path.
+
+    A version that this run wrote before is removed when the run ends.
+    """
     path = f"{root.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
+    if root in _written:
+        remove_at_exit(df.sparkSession, _written[root])
+    _written[root] = path
     return path
 
 
@@ -59,6 +84,20 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+_MERGED_FILES = "_merged_files"
+
+
+def write_merged_files(files: DataFrame, version: str) -> None:
+    """Note inside a table's version which input files it holds; readers of the table skip the note."""
+    files.write.mode("errorifexists").parquet(f"{version}/{_MERGED_FILES}")
+
+
+def read_merged_files(spark: SparkSession, root: str) -> DataFrame | None:
+    """The files noted for the current version; None if there is no version or no complete note."""
+    note = f"{current_version(spark, root)}/{_MERGED_FILES}"
+    return spark.read.parquet(note) if _exists(spark, f"{note}/_SUCCESS") else None
+
+
 # Nulls are written as nothing and empty strings as a quoted "", so the two stay
 # apart; on reading, only an unquoted empty field may become null, which is why
 # the reader's null marker is a value no text field holds (a single NUL).
@@ -81,23 +120,27 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 PREPARED_TYPES = {"CMPLID": "long", "YEARTXT": "int", "FAILDATE": "int", "INJURED": "double", "DEATHS": "double",
                   "MILES": "double", "OCCURENCES": "double", "AGE": "double", "COMPDESC_len": "int"}
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def scan_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a prepared-complaint CSV with a header, typed as the cleaning jobs expect it.
+    """Read a prepared-complaint CSV by its header, typed as the cleaning jobs expect it.
 
-    Header names are trimmed.  Missing-value tokens become nulls, and so do numbers that
-    cannot be read; whole numbers may have a fraction of zeros.  No inference pass runs.
+    The order of the columns and white space around their names do not matter.  Fields that
+    are empty or, as they stand, a missing-value token become nulls, quoted or not, and so do
+    numbers that cannot be read; whole numbers may have a fraction.  No inference pass runs.
     """
     raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-           .option("multiLine", "true").option("inferSchema", "false").csv(path))
+           .option("multiLine", "true").option("inferSchema", "false").option("nullValue", _READ_NULL_MARKER).csv(path))
     raw = raw.toDF(*[c.strip() for c in raw.columns])
 
     def typed(name: str) -> Column:
+        text = F.when(~F.col(name).isin("", *NULL_TOKENS), F.col(name))
         kind = PREPARED_TYPES.get(name)
         if kind is None:
-            return null_tokens(F.col(name)).alias(name)
-        text = null_tokens(F.col(name))
-        return (parse_double(text) if kind == "double" else parse_integer(text, kind)).alias(name)
+            return text.alias(name)
+        if kind == "double":
+            return F.when(text.rlike(DECIMAL), F.trim(text).try_cast("double")).alias(name)
+        return parse_integer(F.trim(text), kind).alias(name)
 
     return raw.select(*[typed(c) for c in raw.columns])
