@@ -3,10 +3,8 @@
 A text's words are independent, and each word's probability is the sum over all ways
 to cut it into pieces of an existing subword vocabulary, found by a forward recursion
 in log space.  The pieces are weighted by how often the vocabulary's own segmentation
-uses them in the different training words.  The whole words of the training texts are edges of the same lattice:
-a word seen c times in N tokens has (c + m * g) / (N + m), where g is the sum over
-its pieces and m is chosen by leaving each training token out once.  So the recursion
-runs once for each different word of the corpus, not for each text.
+uses them in the training texts.  As words are independent, the recursion runs once for
+each different word of the corpus, not for each text.
 
 The most frequent words travel to the tasks as one table of bounded size; all others
 are joined with the word table by a shuffle.
@@ -29,10 +27,7 @@ from autorisk.llm.tables import stored
 from autorisk.llm.wordhash import WordHasher, text_buffer
 
 PIECES_FILE = "piece_bpe_32k.model"
-LONGEST_PIECE = 16
 COMMON_WORDS = 300_000
-#: Candidates for m, the weight of the pieces against the words' own counts.
-STRENGTHS = tuple(10.0**k for k in range(1, 10))
 #: Probability that a token is the end of a text before any is seen.
 END = 0.001
 
@@ -70,8 +65,12 @@ def _count_pieces(model: bytes):
         first, later = (np.zeros(cutter.vocab_size(), dtype=np.int64) for _ in range(2))
         for batch in batches:
             cut = cutter.encode([w.decode("utf-8", "replace") for w in batch.column("word").to_pylist()], num_threads=1)
-            first += np.bincount(np.array([ids[0] for ids in cut if ids], dtype=np.int64), minlength=len(first))
-            later += np.bincount(np.array([i for ids in cut for i in ids[1:]], dtype=np.int64), minlength=len(later))
+            times = batch.column("learned").to_pylist()
+            for ids, n in zip(cut, times):
+                if ids:
+                    first[ids[0]] += n
+                    for i in ids[1:]:
+                        later[i] += n
         used = np.flatnonzero(first + later)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(first[used]), pa.array(later[used])], ["piece", "first", "later"])
 
@@ -84,13 +83,14 @@ class Lattice(NamedTuple):
     first: dict[bytes, float]
     later: dict[bytes, float]
     stop: float
+    longest: int
 
     def log_probability(self, word: bytes) -> float:
         """Natural log of the summed probability of all segmentations of a word."""
         sums = [0.0]
         for end in range(1, len(word) + 1):
             terms = []
-            for begin in range(max(0, end - LONGEST_PIECE), end):
+            for begin in range(max(0, end - self.longest), end):
                 score = (self.later if begin else self.first).get(word[begin:end])
                 if score is not None:
                     terms.append(sums[begin] + score)
@@ -110,14 +110,14 @@ def fit_lattice(model: bytes, counts: list[tuple[int, int, int]]) -> Lattice:
         own = text.removeprefix(_MARK)
         if not own:
             alone += begins
-        elif len(own) <= LONGEST_PIECE:
+        else:
             first[own] = first.get(own, 0) + begins
             later[own] = later.get(own, 0) + inside
     inner, whole = sum(later.values()) + words + 1, sum(first.values()) + alone
     # The mark of a word's beginning may stand alone; what follows is then an inner piece.
     starts = {piece: first.get(piece, 0) / whole + alone / whole * later.get(piece, 0) / inner for piece in {*first, *later}}
     logs = lambda weights, total: {piece: math.log(n / total) for piece, n in weights.items() if n}
-    return Lattice(logs(starts, 1), logs(later, inner), math.log((words + 1) / inner))
+    return Lattice(logs(starts, 1), logs(later, inner), math.log((words + 1) / inner), max(map(len, later)))
 
 
 def _spell(lattice):
@@ -139,19 +139,19 @@ def _common(words: DataFrame) -> pa.Table:
         if (n := n + count) > COMMON_WORDS:
             break
         least = at
-    return words.where(level >= float(least)).select("hash", "learned", "spelled").toArrow() if least < math.inf else words.limit(0).select("hash", "learned", "spelled").toArrow()
+    return words.where(level >= float(least) if least < math.inf else F.lit(False)).select("hash", "learned", "spelled").toArrow()
 
 
-def _score(common, tokens: int, types: int, ends: int, strength: float):
+def _score(common, tokens: int, types: int, ends: int, end_share: float):
     """Scores of each text from the common words and its end; the other words are listed."""
     base = lambda c: np.log10((c + 1) / (tokens + types + 1))
-    own = lambda c, spelled: np.log10((c + strength * (1 - END) * np.exp(spelled)) / (tokens + strength))
-    last = (float(base(ends)), math.log10((ends + strength * END) / (tokens + strength)))
+    own = lambda spelled: spelled / math.log(10) + math.log10(1 - end_share)
+    last = (float(base(ends)), math.log10(end_share))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, row = WordHasher(), TaskContext.get().partitionId() << 40
         keys, learned, spelled = common.value
-        tables = [np.append(x, 0.0) for x in (learned > 0, base(learned), own(learned, spelled))]
+        tables = [np.append(x, 0.0) for x in (learned > 0, base(learned), own(spelled))]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
@@ -192,29 +192,26 @@ def score_texts(documents: DataFrame, pieces: bytes) -> DataFrame:
     rows = documents.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     counted = rows.select("text", "learn").mapInArrow(_count_words, "hash long, word binary, learned long, total long")
     words = stored(counted.groupBy("hash", "word").agg(F.sum("learned").alias("learned"), F.sum("total").alias("total")), "words")
-    found = words.where("learned > 0").select("word").mapInArrow(_count_pieces(pieces), "piece long, first long, later long")
+    found = words.where("learned > 0").select("word", "learned").mapInArrow(_count_pieces(pieces), "piece long, first long, later long")
     counts = [tuple(r) for r in found.groupBy("piece").agg(F.sum("first"), F.sum("later")).orderBy("piece").collect()]
     lattice = spark.sparkContext.broadcast(tuple(fit_lattice(pieces, counts)))
     words = stored(words.mapInArrow(_spell(lattice), "hash long, learned long, total long, spelled double"), "spelled")
 
     ends = rows.where("learn").count()
-    left_out = lambda m: F.sum(F.when(F.col("learned") > 0, F.col("learned") * F.log((F.col("learned") - 1 + m * F.exp("spelled")) / (F.col("tokens") + ends + m))))
-    totals = words.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("tokens"), F.count_if(F.col("learned") > 0).alias("types"))
-    totals = totals.first()
+    totals = words.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("tokens"), F.count_if(F.col("learned") > 0).alias("types")).first()
     tokens, types = totals["tokens"] + ends, totals["types"] + (ends > 0)
-    fits = words.withColumn("tokens", F.lit(totals["tokens"])).agg(*(F.round(left_out(m)).alias(str(k)) for k, m in enumerate(STRENGTHS))).first()
-    strength = max(zip((f if f is not None else 0.0 for f in fits), STRENGTHS))[1]
+    end_share = (ends + END) / (tokens + 1)
 
     table = _common(words)
     columns = [table.column(c).to_numpy() for c in ("hash", "learned", "spelled")]
     order = np.argsort(columns[0].view(np.uint64))
     common = spark.sparkContext.broadcast((columns[0].view(np.uint64)[order], columns[1][order], columns[2][order]))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = stored(rows.mapInArrow(_score(common, tokens, types, ends, strength), _SCORED.format(id=kind)), "scored")
+    scored = stored(rows.mapInArrow(_score(common, tokens, types, ends, end_share), _SCORED.format(id=kind)), "scored")
 
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("hash"), F.col("w.times").alias("times"))
     base = F.log10((F.col("learned") + 1) / (tokens + types + 1))
-    own = F.log10((F.col("learned") + strength * (1 - END) * F.exp("spelled")) / (tokens + strength))
+    own = F.col("spelled") / math.log(10) + math.log10(1 - end_share)
     more = rare.join(words, "hash").groupBy("row").agg(
         F.sum(F.when(F.col("learned") > 0, F.col("times")).otherwise(0)).alias("known"), F.sum(F.col("times") * base).alias("lower"), F.sum(F.col("times") * own).alias("upper")
     )

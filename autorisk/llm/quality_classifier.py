@@ -1,6 +1,6 @@
 """Document quality by co-training on two views.
 
-One classifier sees how words end (case, punctuation, inflection), the other only the
+One classifier sees the words of the text, the other only the
 document's metadata: language, source, length and line layout.  In each round, each
 labels the unlabelled documents it is surest about for the other one.  Calibrated on
 labelled documents that neither has learnt from, both views together score every
@@ -27,21 +27,17 @@ MOST_UNLABELLED = 12_000
 ROUNDS = 3
 #: Share of the unlabelled documents that a view labels in a round.
 SURE = 0.1
-ENDINGS = 256
+BUCKETS = 1024
 NAMES = 32
 LEAST_SCORE = 0.5
 
 
 def _text_view(part: pa.RecordBatch, hasher: WordHasher) -> np.ndarray:
-    """Square roots of the shares of hashed three-byte word endings."""
+    """Square roots of the shares of hashed words."""
     raw, offsets = text_buffer(part.column("text"))
     words = hasher(raw, offsets)
-    ending = np.zeros(len(words.hashes), dtype=np.uint64)
-    for k in range(1, 4):
-        at = words.ends - k
-        ending = ending * np.uint64(256) + np.where(at >= words.begins, raw[np.maximum(at, 0)] if len(raw) else 0, 0).astype(np.uint64)
     text = np.repeat(np.arange(part.num_rows), np.diff(words.bounds))
-    counts = np.bincount(text * ENDINGS + (mix(ending) % np.uint64(ENDINGS)).astype(np.int64), minlength=part.num_rows * ENDINGS).reshape(-1, ENDINGS)
+    counts = np.bincount(text * BUCKETS + (mix(words.hashes) % np.uint64(BUCKETS)).astype(np.int64), minlength=part.num_rows * BUCKETS).reshape(-1, BUCKETS)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
@@ -126,7 +122,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         one = F.lit(1.0)
         return documents.select("doc_id", one.alias("text_score"), one.alias("meta_score"), one.alias("score"), F.lit(True).alias("kept"))
     views = np.array(table.column("views").combine_chunks().flatten()).reshape(len(label), -1).astype(float)
-    model = co_train(views[:, :ENDINGS], views[:, ENDINGS:], label)
+    model = co_train(views[:, :BUCKETS], views[:, BUCKETS:], label)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()

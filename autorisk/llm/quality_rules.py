@@ -1,9 +1,8 @@
 """Rule-based quality checks and an n-gram likelihood ratio, as column expressions only.
 
 A document is compared with two multinomials over hashed n-grams: one counted on a
-trusted sample, one on the whole corpus.  The n-grams are runs of word endings,
-which carry letter case, punctuation and inflection but repeat far more often than
-whole words, so that a bounded number of buckets describes them.
+trusted sample, one on the whole corpus.  The n-grams are single words and pairs of
+neighbours, as they are written; hashing puts them into a bounded number of buckets.
 """
 
 from __future__ import annotations
@@ -14,12 +13,11 @@ from autorisk.llm.tables import broadcast_if_small, key_columns, stored
 from autorisk.llm.words import BLANKS, words
 
 BUCKETS = 1 << 14
-ENDING_CHARACTERS = 3
 REPEAT_WINDOW = 5
 #: Ratios are whole millionths, so that sums do not depend on their order.
 UNIT = 1_000_000
 #: Mean log ratio (natural) of an n-gram below which a document is rejected.
-LEAST_RATIO = -0.4
+LEAST_RATIO = -0.1
 
 
 def _followers(column: str, expression, length: int) -> Column:
@@ -29,6 +27,10 @@ def _followers(column: str, expression, length: int) -> Column:
     return F.transform(starts, lambda x, i: expression(x, *(F.get(every, i + k) for k in range(1, length))))
 
 
+def _bucket(*words: Column) -> Column:
+    return F.pmod(F.hash(*words), F.lit(BUCKETS))
+
+
 def text_measures(documents: DataFrame) -> DataFrame:
     """doc_id, counts of words, characters, symbols and repeats, and the hashed n-grams of each text."""
     text = F.coalesce("text", F.lit(""))
@@ -46,10 +48,9 @@ def text_measures(documents: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-        F.transform("words", lambda w: F.hash(F.right(w, F.lit(ENDING_CHARACTERS)))).alias("endings"),
     )
     kept = [*ids, "n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    rows = rows.select(*kept, _followers("hashes", F.xxhash64, REPEAT_WINDOW).alias("windows"), _followers("endings", lambda a, b: F.pmod(F.hash(a, b), F.lit(BUCKETS)), 2).alias("grams"))
+    rows = rows.select(*kept, _followers("hashes", F.xxhash64, REPEAT_WINDOW).alias("windows"), F.concat(F.transform("hashes", lambda w: _bucket(w)), _followers("hashes", lambda a, b: _bucket(a, b), 2)).alias("grams"))
     # Only texts in which a window repeats are sorted to find where.
     again = F.size(F.array_distinct("windows")) < F.size("windows")
     rows = rows.select(*kept, "grams", F.when(again, F.sort_array(F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))).alias("sorted"))
@@ -64,14 +65,18 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def _log_ratios(measures: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row: for every bucket, log(trusted share / corpus share) in whole UNITs, with one added to each count."""
+    """One row: for every bucket, log(trusted share / corpus share) in whole UNITs.
+
+    As many n-grams as there are buckets, spread like those of the corpus, are added to the
+    trusted ones: with few of these, the ratios stay near 0 instead of following chance.
+    """
     sample = broadcast_if_small(stored(trusted.select("doc_id").distinct(), "trusted"))
     grams = lambda rows, name: rows.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias(name))
     buckets = measures.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("gram"))
     counts = buckets.join(grams(measures, "raw"), "gram", "left").join(grams(measures.join(sample, "doc_id", "left_semi"), "good"), "gram", "left").fillna(0)
     totals = counts.agg(F.sum("raw").alias("all_raw"), F.sum("good").alias("all_good"))
-    share = lambda n, total: (F.col(n) + 1) / (F.col(total) + BUCKETS)
-    ratio = F.round(F.log(share("good", "all_good") / share("raw", "all_raw")) * UNIT).cast("long")
+    expected = F.when(F.col("raw") > 0, F.col("good") * F.col("all_raw") / F.col("raw")).otherwise(F.col("all_good"))
+    ratio = F.round(F.log((expected + BUCKETS) / (F.col("all_good") + BUCKETS)) * UNIT).cast("long")
     ranked = counts.join(F.broadcast(totals)).select(F.struct("gram", ratio.alias("ratio")).alias("at"))
     return ranked.agg(F.transform(F.sort_array(F.collect_list("at")), lambda x: x["ratio"]).alias("ratios"))
 

@@ -145,7 +145,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score) for every row of `documents` (doc_id, text, held_out).
 
     `labels` (doc_id, toxic) are used only for documents that are not held out, and of
-    these at most MOST_LABELLED, the first by hash.  The score, from 0 to 1, depends on
+    these at most MOST_LABELLED, the first by hash.  The voters know the MOST_CLUES clues that
+    stand out most, and the classifier learns from about MOST_TRAINING documents, labelled by
+    the label model; all documents are scored.  The score, from 0 to 1, depends on
     the text alone.  Null and empty texts have no clues and get the lowest score; a
     null held_out counts as held out.  Rows that repeat an id are scored each by its own
     text; a column row_key is kept.  Without labels of both kinds, every document has

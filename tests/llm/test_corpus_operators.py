@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from autorisk.llm import contamination, fixity, language_model, mixing, near_duplicates, quality_classifier, quality_rules, token_lengths, toxicity, url_rules
@@ -94,6 +95,25 @@ def test_quality_measures_match_a_plain_count(documents, rows):
     assert not any(r.kept and r.base_failed for r in judged)
 
 
+def test_likelihood_ratio_matches_a_plain_count(spark):
+    """Made-up texts that differ only in the stems of their words; every count is taken by hand."""
+    good, bad = [f"{a}ing {b}ed {a}ly" for a in "kmp" for b in "rst"], [f"{a}ing {b}ed {a}ly" for a in "xyz" for b in "uvw"]
+    texts = [*good, *bad, None, "one"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = {r.doc_id: r.grams for r in quality_rules.text_measures(documents).select("doc_id", "grams").collect()}
+    assert [len(grams[k]) for k in (0, len(texts) - 2, len(texts) - 1)] == [5, 0, 1] and not {*grams[0]} & {*grams[len(good)]}
+    trusted, raw = Counter(g for k in range(len(good)) for g in grams[k]), Counter(g for each in grams.values() for g in each)
+    share = lambda g: raw[g] / raw.total()
+    smooth = lambda g: (trusted[g] + quality_rules.BUCKETS * share(g)) / (trusted.total() + quality_rules.BUCKETS)
+    want = {k: sum(math.log(smooth(g) / share(g)) for g in each) / max(1, len(each)) for k, each in grams.items()}
+    least = sorted(want.values())[len(want) // 2]
+    judged = quality_rules.judge_quality(documents, documents.where(F.col("doc_id") < len(good)), least_ratio=least).collect()
+    assert {r.doc_id: r.log_ratio for r in judged} == pytest.approx(want, abs=1e-6)
+    assert min(want[k] for k in range(len(good))) > max(want[k] for k in range(len(good), len(good + bad)))
+    long = spark.createDataFrame([(k, " ".join(f"{stem}{n}ing" for n in range(12))) for k, stem in enumerate("aabb")], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in quality_rules.judge_quality(long, long.where("doc_id < 2"), least_ratio=0.0).collect()} == {0: True, 1: True, 2: False, 3: False}
+
+
 def test_every_trusted_document_counts(spark):
     trusted = spark.range(200_001).withColumnRenamed("id", "doc_id")
     last = trusted.orderBy(F.desc(F.xxhash64("doc_id"))).first().doc_id
@@ -176,11 +196,32 @@ def test_word_scores_match_plain_counts(documents, rows, monkeypatch):
 
 
 def test_lattice_sums_all_segmentations():
-    lattice = language_model.Lattice({b"a": math.log(0.5), b"ab": math.log(0.25)}, {b"b": math.log(0.5), b"c": math.log(0.25), b"bc": math.log(0.125)}, math.log(0.125))
+    lattice = language_model.Lattice({b"a": math.log(0.5), b"ab": math.log(0.25)}, {b"b": math.log(0.5), b"c": math.log(0.25), b"bc": math.log(0.125)}, math.log(0.125), 2)
     # a|b|c, a|bc and ab|c
     assert math.exp(lattice.log_probability(b"abc")) == pytest.approx((0.5 * 0.5 * 0.25 + 0.5 * 0.125 + 0.25 * 0.25) * 0.125)
 
 
+def test_text_scores_sum_all_segmentations(spark):
+    """Each text's score is the product over its words of the sum over every way to cut them, and of its end."""
+    texts = ["The cat sat", "the cats", "a cat, a hat", None, "the unseen xq"]
+    documents = spark.createDataFrame([(k, t, k < 3) for k, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    pieces = language_model.read_pieces()
+    learnt = Counter(w for t in texts[:3] for w in _lower_words(t))
+    cutter, first, later = sentencepiece.SentencePieceProcessor(model_proto=pieces), Counter(), Counter()
+    for word, n in learnt.items():
+        begin, *rest = cutter.encode(word)
+        first[begin] += n
+        later.update({i: n * rest.count(i) for i in {*rest}})
+    lattice = language_model.fit_lattice(pieces, [(i, first[i], later[i]) for i in {*first, *later}])
+
+    def ways(word: bytes, weights: dict[bytes, float]) -> float:
+        return sum(math.exp(weights[word[:k]]) * ways(word[k:], lattice.later) for k in range(1, len(word) + 1) if word[:k] in weights) if word else 1.0
+
+    end = (3 + language_model.END) / (learnt.total() + 3 + 1)
+    want = {k: math.log10(end) + sum(math.log10((1 - end) * math.exp(lattice.stop) * ways(w.encode(), lattice.first)) for w in _lower_words(t)) for k, t in enumerate(texts)}
+    assert {r.doc_id: r.score for r in language_model.score_texts(documents, pieces).collect()} == pytest.approx(want)
+
+
 def test_token_totals_answer_every_limit(documents, rows):
     lengths = token_lengths.token_lengths(documents, token_lengths.read_ranks())
     each = [r.n_tokens for r in lengths.collect()]

@@ -38,3 +38,15 @@ def test_a_rejected_row_leaves_others_with_its_id(spark, folder):
 def test_one_row_of_each_group_of_near_copies_stays(spark, folder):
     rows = [(1, GOOD[0]), (1, GOOD[1]), (None, GOOD[2]), (None, GOOD[3]), (None, f"{GOOD[0]} more"), (None, GOOD[3]), (2, f"{GOOD[1]} more"), (3, None), (3, None)]
     assert _kept(spark, corpus_pipeline.near_duplicates, folder, rows) == sorted([*rows[:4], (3, None), (3, None)], key=str)
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_extra_columns_and_empty_tables(spark, folder, stage):
+    """Columns with the names of inner ones come through unchanged."""
+    texts = [*(f"{GOOD[k % 3]} n{k}" + " vile" * (k >= 1040) for k in range(1000, 1080)), GOOD[3], GOOD[3], None, ""]
+    rows = [(1000 + k, text, "en", "s", 1, k, "again", k % 2 == 0) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[-4:-2], "doc_id long, text string, lang string, source string, rejected int, row_key int, again string, held_out boolean")
+    kept = stage(spark, docs, folder)
+    assert kept.columns[:len(docs.columns)] == docs.columns
+    assert {*map(tuple, kept.select(docs.columns).collect())} <= {*rows}
+    assert stage(spark, docs.limit(0), folder).isEmpty()
