@@ -2,11 +2,15 @@
 
 Each stage takes (spark, docs, data folder), works on all that its predecessor kept
 and returns the columns of documents; the last one adds the number of the copy.
-Every row is judged by its own text, also where ids repeat or are missing.
+Every row is judged by its own text, also where ids repeat or are missing.  Null and empty
+texts fail the quality rules; the later stages keep them, as they are neither toxic, nor
+copies, nor benchmark text.  Extra columns pass through all stages, whatever their names.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from autorisk.llm.contamination import find_benchmark_text, is_contaminated
@@ -27,7 +31,7 @@ def _row_key() -> Column:
 def _without(docs: DataFrame, rejected: DataFrame, key: str = "row_key") -> DataFrame:
     """docs but for the rows whose keys `rejected` has in column `key`."""
     keys = broadcast_if_small(stored(rejected.select(F.col(key).alias("rejected")).distinct(), "rejected"))
-    return docs.join(keys, _row_key().eqNullSafe(F.col("rejected")), "left_anti")
+    return docs.join(keys, _row_key().eqNullSafe(keys["rejected"]), "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +56,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if repeated.isEmpty():
         return kept
     again = broadcast_if_small(repeated.withColumnRenamed("doc_id", "again"))
-    same = _row_key().eqNullSafe(F.col("again"))
-    once = kept.join(again, same, "left_semi").withColumn("row_key", _row_key()).dropDuplicates(["row_key"])
+    same = _row_key().eqNullSafe(again["again"])
+    key = next(name for name in (f"row_key{n}" for n in count()) if name not in docs.columns)
+    once = kept.join(again, same, "left_semi").withColumn(key, _row_key()).dropDuplicates([key])
     return kept.join(again, same, "left_anti").unionByName(once.select(*docs.columns))
 
 
