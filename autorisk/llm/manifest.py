@@ -92,9 +92,7 @@ def _seat() -> Column:
     return F.pmod(F.when(F.col("siblings") == 1, F.col("tree") - 1).otherwise(F.col("place")), F.lit(FANOUT)).cast("int")
 
 
-#: Spark ends a recursive query at a million rows unless told otherwise; here every leaf has a row for every level.
-ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
-
+#: LIMIT ALL: Spark would else end the recursion at a million rows, and every leaf has one for each level.
 CLIMB = f"""
 WITH RECURSIVE climb AS (
   SELECT number, block, parent, seat, 0 AS level, CAST('' AS BINARY) AS beside, received AS digest FROM {{leaves}}
@@ -106,7 +104,7 @@ WITH RECURSIVE climb AS (
            substring(n.below, 1, {DIGEST_BYTES} * c.seat) AS before,
            substring(n.below, {DIGEST_BYTES} * (c.seat + 1) + 1) AS after
     FROM climb c JOIN {{nodes}} n ON c.parent = n.name AND c.block = n.block))
-SELECT number, level, beside, digest FROM climb
+SELECT number, level, beside, digest FROM climb LIMIT ALL
 """
 
 
@@ -117,16 +115,6 @@ def _climb(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
     return steps.groupBy("number").agg(F.unhex(F.array_join(path, "")).alias("proof"), F.max_by("digest", "level").alias("folded"))
 
 
-def _stored_without_row_limit(frame: DataFrame) -> DataFrame:
-    conf = frame.sparkSession.conf
-    limit = conf.get(ROW_LIMIT)
-    conf.set(ROW_LIMIT, "-1")
-    try:
-        return stored(frame, "paths")
-    finally:
-        conf.set(ROW_LIMIT, limit)
-
-
 def audit_rows(rows: DataFrame) -> DataFrame:
     """Proof and verdict for every row of a dataset.
 
@@ -157,8 +145,7 @@ def audit_rows(rows: DataFrame) -> DataFrame:
     climbing = placed.select("number", block("number").alias("block"), _parent(F.lit(0)).alias("parent"), _seat().alias("seat"), "received")
     paths = _climb(climbing, stored(reduce(DataFrame.unionByName, linked), "nodes")) if linked else climbing.select("number", F.lit(b"").alias("proof"), F.col("received").alias("folded"))
     named = tops.select("tree", F.col("digest").alias("subroot"))
-    # The proofs are long and already dealt by number: they are joined before they are stored, and move once.
-    found = _stored_without_row_limit(paths.join(placed.join(broadcast_if_small(named), "tree"), "number").select("doc_id", "leaf", "subroot", "proof", "folded"))
+    found = paths.join(placed.join(broadcast_if_small(named), "tree"), "number")
     top = root.select("digest").scalar()
     return found.select(
         "doc_id", _hex(F.col("leaf")).alias("leaf"), _hex(F.col("subroot")).alias("subroot"), _hex(top).alias("root"), _hex(F.col("proof")).alias("proof"),
