@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from autorisk.session import fresh_work_path
+from autorisk.session import fresh_work_path, remove_at_exit
 
 BROADCAST_ROWS = 2_000_000
 
@@ -19,10 +19,12 @@ def stored(frame: DataFrame, name: str, compression: str = "snappy", partition_b
 
     This cuts the lineage: a lost executor costs only the tasks it ran, and
     several readers do not repeat the work.  Long arrays of hashes do not shrink; written
-    with compression "none" they take no native buffers either.
+    with compression "none" they take no native buffers either.  The folder is removed when
+    the application ends; results to keep are written elsewhere by their user.
     """
     path = fresh_work_path(frame.sparkSession, name)
     frame.write.parquet(path, compression=compression, partitionBy=partition_by)
+    remove_at_exit(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
