@@ -11,8 +11,6 @@ SOURCE_WEIGHTS = (5, 2, 1)
 #: Size of the whole mix, and the most that any source may be repeated.
 MIX_PERCENT = 150
 MOST_REPEATS = 2
-#: Random starting points tried for each source.
-STARTS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS) -> DataFrame:
@@ -57,10 +55,11 @@ def plan_mix(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, se
     Returned are row_key, doc_id, source, size (words), source_size, target (words
     that the mix takes of the source) and copies.  Within a source, documents stand in
     order of size class and then at random; each adds its expected copies to a running
-    total that begins at one random start, and is taken once for each integer the total
-    passes.  Of STARTS random starts, a source uses the one whose words come nearest its
-    target.  Reruns give the same copies.  Null texts have size 0, a source without
-    words has target 0, and null is a source of its own.
+    total that begins at its source's random start, and is taken once for each integer the
+    total passes.  Every document so has its expected copies on average over all seeds, and
+    as neighbours are about equally long, a source's words miss its target by little more
+    than its longest document.  Reruns give the same copies.  Null texts have size 0, a
+    source without words has target 0, and null is a source of its own.
     """
     rows = stored(documents.select(_row_key().alias("row_key"), "doc_id", "source", word_count("text").alias("size")), "sizes")
     slices = max(16, rows.count() // 1_000_000)
@@ -73,21 +72,15 @@ def plan_mix(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, se
     firsts = firsts.select(F.col("source").alias("s"), F.col("tier").alias("t"), F.col("slice").alias("l"), "before")
     inside = Window.partitionBy("source", "tier", "slice").orderBy("size", spread, "row_key", "doc_id")
     placed = rows.withColumn("place", F.row_number().over(inside)).join(firsts, F.col("source").eqNullSafe(F.col("s")) & F.expr("tier = t and slice = l"))
-    placed = stored(placed.select("row_key", "doc_id", "source", "size", (F.col("place") + F.col("before")).alias("place")), "places")
+    placed = placed.select("row_key", "doc_id", "source", "size", (F.col("place") + F.col("before")).alias("place"))
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = stored(source_targets(rows, weights).select(F.col("source").alias("s"), "source_size", "target", rate.alias("rate")), "targets")
     rated = placed.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("s")))
 
-    def copies(k: Column) -> Column:
-        start = F.pmod(F.xxhash64("source", F.lit(seed), k), F.lit(1 << 20)) / float(1 << 20)
-        return _crossed(start, F.col("rate"), F.col("place"))
-
-    taken = [F.sum(F.col("size") * copies(F.lit(k))).alias(f"taken{k}") for k in range(STARTS)]
-    misses = F.array(*(F.struct(F.abs(F.col(f"taken{k}") - F.col("target")).alias("miss"), F.lit(k).alias("k")) for k in range(STARTS)))
-    starts = rated.groupBy("s").agg(F.first("target").alias("target"), *taken).select(F.col("s").alias("b"), F.array_min(misses)["k"].alias("k"))
-    chosen = rated.join(broadcast_if_small(stored(starts, "starts")), F.col("source").eqNullSafe(F.col("b")))
-    return chosen.select("row_key", "doc_id", "source", "size", "source_size", "target", copies(F.col("k")).cast("long").alias("copies"))
+    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+    copies = _crossed(start, F.col("rate"), F.col("place")).cast("long").alias("copies")
+    return rated.select("row_key", "doc_id", "source", "size", "source_size", "target", copies)
 
 
 def mix_documents(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, seed: int = 1) -> DataFrame:
