@@ -17,7 +17,7 @@ from autorisk.llm.quality_classifier import classify_quality
 from autorisk.llm.quality_rules import judge_quality
 from autorisk.llm.token_lengths import length_totals, read_ranks, token_lengths
 from autorisk.llm.toxicity import score_toxicity
-from autorisk.llm.url_rules import Rule, judge_urls
+from autorisk.llm.url_rules import Rule, judge_urls, parse_filter_list
 from autorisk.sources.tables import read_table
 
 #: Toxic from this score on.
@@ -37,6 +37,23 @@ BLOCKED_WORDS = [
     for word in ("ads", "adserver", "adult", "bet", "bets", "betting", "casino", "doubleclick", "escort", "jackpot", "payday-loan", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
 ]
 
+#: Hosts and paths that serve advertisements, tracking, logins and carts, in the syntax of public blocking lists.
+ADDRESS_FILTERS = """
+||ad.*^
+||banner.*^
+||click.*^
+||track.*^
+||tracking.*^
+/adclick^
+/affiliate/*?id=
+/banners/*
+/cart/checkout^
+/popunder^
+/wp-login.php^
+^utm_medium=affiliate^
+@@/robots.txt|
+""".splitlines()
+
 
 def _fold(folds: int) -> Column:
     """A document's fold, from the checksum of its id."""
@@ -85,7 +102,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawled page's address is allowed, and by which rule."""
-    return judge_urls(read_table(spark, data_dir, "pages"), SECTION_RULES, BLOCKED_WORDS)
+    return judge_urls(read_table(spark, data_dir, "pages"), SECTION_RULES, [*BLOCKED_WORDS, *parse_filter_list(ADDRESS_FILTERS)])
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

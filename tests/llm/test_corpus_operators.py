@@ -145,6 +145,22 @@ def test_mix_meets_its_targets_and_repeats(documents, rows):
     assert mixing.mix_documents(documents).count() == sum(r.copies for r in plan)
 
 
+def test_mix_takes_what_the_targets_ask_for(spark):
+    rows = [(n, f"s{n % 4}", "word " * (1 + n * n % 97)) for n in range(4000)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    times: dict[int, int] = Counter()
+    for seed in range(6):
+        plan = mixing.plan_mix(documents, seed=seed).collect()
+        taken, target = Counter(), {r.source: r.target for r in plan}
+        for r in plan:
+            rate = r.target / r.source_size
+            assert math.floor(rate) <= r.copies <= math.ceil(rate)
+            taken[r.source] += r.copies * r["size"]
+            times[r.doc_id] += r.copies
+        assert taken == pytest.approx(target, rel=0.02)
+    assert len({times[n] for n in range(1, 4000, 4)}) > 1  # each seed takes other documents
+
+
 def test_benchmark_windows_match_a_plain_search(spark, documents, rows):
     clean = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m.group().lower(), t or ""))
     base = clean(rows[60][1])
@@ -251,6 +267,44 @@ def test_url_rules(spark):
     assert got == dict(enumerate(cases.values()))
 
 
+def test_filter_list_syntax(spark):
+    lines = ["! comment", "[Adblock Plus 2.0]", "||ads.example^", "/banner/*/img^", "|https://start.", ".swf|", "@@||good.ads.example^", "a.b##.ad", "x$image", "/ad[0-9]+/", ""]
+    rules = url_rules.parse_filter_list(lines)
+    assert [r.pattern for r in rules] == ["||ads.example^", "/banner/*/img^", "|start.", ".swf|", "||good.ads.example^"]
+    cases = {
+        "http://ads.example/": "||ads.example^", "http://a.ADS.example:80/x": "||ads.example^", "http://ads.example.com/": None, "http://bads.example/": None,
+        "http://good.ads.example/": "||good.ads.example^", "http://x.y/banner/1/IMG?2": "/banner/*/img^", "http://x.y/banner/1/imgs": None,
+        "http://start.org": "|start.", "http://re.start.org": None, "http://x.y/film.swf": ".swf|", "http://x.y/film.swf?1": None,
+    }
+    pages = spark.createDataFrame(list(enumerate(cases)), "page_id int, url string")
+    judged = url_rules.judge_urls(pages, [], rules)
+    assert {r.page_id: r.pattern for r in judged.collect()} == dict(enumerate(cases.values()))
+    assert {r.verdict for r in judged.where("pattern like '%good%' or pattern is null").collect()} == {"allow"}
+    assert url_rules.judge_urls(pages.limit(0), [], rules).isEmpty()
+
+
+def test_index_finds_what_running_every_rule_finds(spark):
+    pick = random.Random(5)
+    words = [f"{a}{b}" for a in ("ad", "go", "x1", "pix", "Shop", "é") for b in ("", "s", "er", "2", "-in", "_k", "\u212a")]
+    some = lambda joints, n: "".join(pick.choice(words) + pick.choice(joints) for _ in range(n))
+    lines = [pick.choice(["", "", "|", "||", "@@||", "*"]) + some(["", "*", "^", ".", "/", "-"], pick.randint(1, 4)) + pick.choice(["", "", "|", "^"]) for _ in range(10_000)]
+    rules = [*url_rules.parse_filter_list(lines), *(url_rules.Rule(some(["*", "/", "."], 2), "block") for _ in range(500))]
+    assert len(rules) > 10_000
+    urls = ["http://" + some([".", "-", ""], 2) + pick.choice(["", "/"]) + some(["/", "?", "=", "_", ""], pick.randint(0, 4)) for _ in range(150)]
+    ready = [(r, r.expression()) for r in rules]
+
+    def plain(url):
+        address = "".join(url_rules.split_url(url))
+        fitting = [r for r, expression in ready if expression.match(address)]
+        top = max((r.rank() for r in fitting), default=None)
+        return min((r.pattern for r in fitting if r.rank() == top), default=None)
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r.page_id: r.pattern for r in url_rules.judge_urls(pages, [], rules).collect()}
+    want = {n: plain(url) for n, url in enumerate(urls)}
+    assert got == want and sum(p is not None for p in want.values()) > 50
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     data = [(f"f{k % 3}", k // 3 * 40_000, bytes([k % 251]) * 20) for k in range(900)] + [("f0", 7, None), (None, 1, b"x")]
     kinds = "warc_file string, offset long, record binary"
