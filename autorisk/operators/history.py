@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autorisk.functions.text import null_tokens, parse_yyyymmdd
+from autorisk.operators.prep import version_key
+from autorisk.operators.vehicles import KEYS
 from autorisk.sources.raw import LOAD_COLUMNS, RAW_COLUMNS
 
 
@@ -51,6 +53,62 @@ def in_months(periods: DataFrame, months: Column) -> DataFrame:
     return periods.withColumn("_months", months).withColumn("delivery_month", F.explode(valid)).drop("_months")
 
 
+def audit_deliveries(judged: DataFrame) -> DataFrame:
+    """Per delivery month: its rows, what they did to the table of complaints, and that table's size.
+
+    judged: CMPLID, LDATE as stored, loaded_at, digest (equal for equal rows) and usable.  A
+    complaint is new in its first month; later it is corrected if its latest version so far
+    came this month, and outdated if an earlier month brought a newer one.
+    """
+    month = F.trunc("loaded_at", "month").alias("delivery_month")
+    judged = judged.where("loaded_at is not null")
+    different = judged.groupBy(month, "digest").agg(F.count("*").alias("n"), F.bool_and("usable").alias("usable"))
+    rows = different.groupBy("delivery_month").agg(
+        F.sum("n").alias("rows"), (F.sum("n") - F.count("*")).alias("copies"), F.count_if(~F.col("usable")).alias("unusable"))
+    brought = judged.groupBy(month, "CMPLID").agg(F.max(version_key(F.col("LDATE"), F.col("loaded_at"))).alias("version"))
+    before = Window.partitionBy("CMPLID").orderBy("delivery_month").rowsBetween(Window.unboundedPreceding, -1)
+    newest = brought.withColumn("known", F.max("version").over(before))
+    complaints = newest.groupBy("delivery_month").agg(
+        F.count("*").alias("complaints"), F.count_if(F.col("known").isNull()).alias("new_complaints"),
+        F.count_if(F.col("version") > F.col("known")).alias("corrected"), F.count_if(F.col("version") <= F.col("known")).alias("outdated"))
+    return rows.join(complaints, "delivery_month").withColumn("table_complaints", F.sum("new_complaints").over(Window.orderBy("delivery_month")))
+
+
+def changed_verdicts(scores: DataFrame, before: Column, after: Column) -> DataFrame:
+    """Each vehicle's complaints, risk and decision in two months of ``scores``, and what changed."""
+    verdict = F.struct("total_complaints", "risk_score", "decision")
+    side = lambda month: F.max(F.when(F.col("delivery_month") == month, verdict))
+    both = scores.where(F.col("delivery_month").isin(before, after)).groupBy(*KEYS).agg(side(before).alias("b"), side(after).alias("a"))
+    same = F.col("a.decision").eqNullSafe(F.col("b.decision"))
+    change = F.when(F.col("b").isNull(), "new").when(F.col("a").isNull(), "gone").when(~same, "verdict").otherwise("same")
+    pairs = [F.col(f"{s[0]}.{c}").alias(f"{name}_{s}") for c, name in
+             (("total_complaints", "complaints"), ("risk_score", "risk"), ("decision", "decision")) for s in ("before", "after")]
+    return both.select(*KEYS, change.alias("change"), *pairs)
+
+
+def advice_then_and_now(requests: DataFrame, scores: DataFrame, months: Column) -> DataFrame:
+    """The verdict on each requested vehicle when it was asked for, against that of the last month.
+
+    requests: one row per request; scores: vehicle scores by delivery_month; months: all delivery
+    months.  A request was answered from the deliveries of the months before its own.
+    """
+    side = lambda name: F.struct(F.lit(name.upper()).alias("side"), F.upper(f"make_{name}").alias("MAKETXT"),
+                                 F.upper(f"model_{name}").alias("MODELTXT"), F.col(f"year_{name}").alias("YEARTXT"))
+    sides = F.when(F.col("kind") == "compare", F.array(side("a"), side("b"))).otherwise(F.array(side("a")))
+    request = ["request_id", "session_id", "kind", "requested_at"]
+    asked = requests.withColumn("_months", months).withColumn("_then", F.array_max(F.filter(
+        "_months", lambda m: m < F.trunc("requested_at", "month")))).withColumn("_now", F.array_max("_months"))
+    asked = asked.select(*request, "_then", "_now", F.inline(sides))
+    asked = asked.withColumn("delivery_month", F.explode(F.array_distinct(F.array_compact(F.array("_then", "_now")))))
+    found = asked.join(scores.select("delivery_month", *KEYS, "decision", "risk_score"), ["delivery_month", *KEYS])
+    at = lambda month: F.max(F.when(F.col("delivery_month") == F.col(month), F.struct("decision", "risk_score")))
+    both = found.groupBy(*request, "side", *KEYS).agg(at("_then").alias("then"), at("_now").alias("now"))
+    return both.select("request_id", "side", "session_id", "kind", "requested_at", *KEYS,
+                       F.col("then.decision").alias("decision_then"), F.col("then.risk_score").alias("risk_then"),
+                       F.col("now.decision").alias("decision_now"), F.col("now.risk_score").alias("risk_now"),
+                       (~F.col("then.decision").eqNullSafe(F.col("now.decision"))).alias("outdated"))
+
+
 def emerging_issues(complaints: DataFrame) -> DataFrame:
     """Complaints per month, make, model and component against the mean of the twelve months before.
 

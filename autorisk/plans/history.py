@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from autorisk.operators import brands, cleaning, history, prep, vehicles
+from autorisk.operators import brands, cleaning, history, prep, reports, vehicles
 from autorisk.operators.stats import materialize
+from autorisk.sources import store
 from autorisk.sources.raw import parse_complaint_dump
 from autorisk.sources.tables import read_table
 
@@ -27,29 +28,70 @@ def emerging_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         F.substring_index(path, ":", 1).alias("component")))
 
 
-def brand_trend_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brand ranking as it stood after every monthly delivery, from the versions valid at the time.
+def delivery_months(spark: SparkSession, data_dir: str) -> Column:
+    """The calendar months in which complaints were delivered, in order."""
+    found = read_table(spark, data_dir, "complaint_dump").agg(F.sort_array(F.collect_set(F.trunc("loaded_at", "month")))).first()[0]
+    return F.lit(found).cast("array<date>")
+
+
+def scores_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle scores as they stood after every monthly delivery, from the versions valid at the time.
 
     All months are scored in one plan: a version counts in every month at whose end it was
     valid, and each statistic is taken within its month.  Narratives only tell records apart
-    here, so their hashes are copied to the months instead of the texts.
+    here, so their hashes are copied to the months instead of the texts.  The scores are
+    stored until another delivery arrives.
     """
+    root = store.table_root(spark, data_dir, "scores_by_delivery", ["complaint_dump", "scope_lists", "component_families"])
+    if (current := store.read_current(spark, root)) is not None:
+        return current
     dump = read_table(spark, data_dir, "complaint_dump")
     families = read_table(spark, data_dir, "component_families")
-    months = dump.agg(F.sort_array(F.collect_set(F.trunc("loaded_at", "month")))).first()[0]
     month = ["delivery_month"]
     typed = parse_complaint_dump(history.version_periods(dump), keep=["valid_from", "valid_to"]).withColumn("CDESCR", F.sha2("CDESCR", 256))
     scoped = materialize(prep.scope(typed, read_table(spark, data_dir, "scope_lists")).select(
         *[c for c in prep.PREPARED_COLUMNS if c not in ("AGE", "COMPDESC_len")], "LDATE", "loaded_at", "valid_from", "valid_to"))
-    monthly = history.in_months(scoped, F.lit(months).cast("array<date>"))
+    monthly = history.in_months(scoped, delivery_months(spark, data_dir))
     prepared = materialize(prep.age_and_dedup(monthly, by=month).drop("CDESCR"))
     clean = cleaning.clean_complaints(prepared, families, by=month)
-    scores = vehicles.vehicle_scores(vehicles.vehicle_aggregates(clean, by=month), families, by=month)
-    ranked = brands.ranking_by_snapshot(scores, month).withColumn("_month", F.array_position(F.lit(months).cast("array<date>"), F.col("delivery_month")))
+    store.write_version(vehicles.vehicle_scores(vehicles.vehicle_aggregates(clean, by=month), families, by=month), root)
+    return store.read_current(spark, root)
+
+
+def brand_trend_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand ranking as it stood after every monthly delivery."""
+    month = ["delivery_month"]
+    ranked = brands.ranking_by_snapshot(scores_by_delivery(spark, data_dir), month)
+    ranked = ranked.withColumn("_month", F.array_position(delivery_months(spark, data_dir), F.col("delivery_month")))
     before = Window.partitionBy("MAKETXT").orderBy("_month").rangeBetween(-1, -1)
     return ranked.select(*month, *brands.BRAND_COLUMNS, F.max("position").over(before).alias("previous_position"))
 
 
+def monthly_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest monthly delivery changed: every vehicle's verdict before and after it."""
+    months = delivery_months(spark, data_dir)
+    return history.changed_verdicts(scores_by_delivery(spark, data_dir), F.try_element_at(months, F.lit(-2)), F.try_element_at(months, F.lit(-1)))
+
+
+def outdated_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard answers that newer complaints have overturned: each verdict when asked for and now."""
+    requests = reports.distinct_requests(read_table(spark, data_dir, "app_requests"))
+    return history.advice_then_and_now(requests, scores_by_delivery(spark, data_dir), delivery_months(spark, data_dir))
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every monthly delivery brought: new, corrected, outdated, repeated and unusable records.
+
+    Whole rows are compared by their SHA-256, so only digests are shuffled.
+    """
+    dump = read_table(spark, data_dir, "complaint_dump")
+    row = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in dump.columns]))
+    keyed = dump.withColumns({"digest": F.unhex(F.sha2(row, 256)), "changed_on": F.col("LDATE")})
+    parsed = parse_complaint_dump(keyed, keep=["digest", "changed_on"])
+    judged = parsed.withColumn("usable", F.size(prep.quarantine_reasons(parsed)) == 0)
+    return history.audit_deliveries(judged.select("CMPLID", F.col("changed_on").alias("LDATE"), "loaded_at", "digest", "usable"))
+
+
 def verdict_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How vehicles with each verdict fared in the year after it, scored on earlier complaints only.
 

@@ -69,6 +69,64 @@ def test_brand_trend_equals_the_ranking_of_each_month(spark, sf001):
     assert all(r.previous_position == position.get((before.get(r.delivery_month), r.MAKETXT)) for r in trend.collect())
 
 
+def _scored(dump, lists, families):
+    clean = cleaning.clean_complaints(prep.scope_and_dedup(parse_complaint_dump(_latest(dump)), lists), families)
+    scores = vehicles.vehicle_scores(vehicles.vehicle_aggregates(clean), families)
+    return {tuple(r[:3]): tuple(r[3:]) for r in scores.select(*vehicles.KEYS, "total_complaints", "risk_score", "decision").collect()}
+
+
+def test_refresh_and_past_advice_equal_plain_scores(spark, sf0001):
+    tables = [read_table(spark, sf0001, name) for name in ("complaint_dump", "scope_lists", "component_families")]
+    loaded = F.trunc("loaded_at", "month")
+    months = sorted(r[0] for r in tables[0].select(loaded).distinct().collect())
+    before, after = (_scored(tables[0].where(loaded <= F.lit(m)), *tables[1:]) for m in months[-2:])
+    got = {tuple(r[:3]): r for r in jobs.monthly_risk_refresh(spark, sf0001).collect()}
+    assert set(got) == {*before, *after}
+    for key, r in got.items():
+        b, a = before.get(key, (None,) * 3), after.get(key, (None,) * 3)
+        assert (r.complaints_before, r.complaints_after, r.decision_before, r.decision_after) == (b[0], a[0], b[2], a[2])
+        assert (r.risk_before, r.risk_after) == (pytest.approx(b[1]), pytest.approx(a[1]))
+        assert r.change == ("new" if key not in before else "gone" if key not in after else "same" if a[2] == b[2] else "verdict")
+
+    requests = {r.request_id: r for r in read_table(spark, sf0001, "app_requests").collect()}
+    asked = Counter(max((m for m in months if m < r.requested_at.date().replace(day=1)), default=None) for r in requests.values())
+    month = asked.most_common(1)[0][0]
+    then = _scored(tables[0].where(loaded <= F.lit(month)), *tables[1:])
+    want = {}
+    for r in requests.values():
+        if max((m for m in months if m < r.requested_at.date().replace(day=1)), default=None) == month:
+            for side in "ab" if r.kind == "compare" else "a":
+                key = ((r[f"make_{side}"] or "").upper(), (r[f"model_{side}"] or "").upper(), r[f"year_{side}"])
+                if key in then or key in after:
+                    want[r.request_id, side.upper()] = (key, then.get(key, (None,) * 3)[2], after.get(key, (None,) * 3)[2])
+    advice = {(r.request_id, r.side): r for r in jobs.outdated_advice(spark, sf0001).collect()}
+    assert want and all(((r := advice[k]).MAKETXT, r.MODELTXT, r.YEARTXT) == key and (r.decision_then, r.decision_now, r.outdated) == (t, n, t != n)
+                        for k, (key, t, n) in want.items())
+    assert {k for k in advice if k in want or max((m for m in months if m < requests[k[0]].requested_at.date().replace(day=1)), default=None) == month} == set(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_audit_accounts_for_every_delivered_row(spark, data_root, folder):
+    folder = f"{data_root}/{folder}"
+    dump = read_table(spark, folder, "complaint_dump")
+    date = parse_yyyymmdd(null_tokens(F.col("LDATE"))).alias("changed_on")
+    rows = dump.where("loaded_at is not null").select("*", date).collect()
+    month = lambda r: r.loaded_at.date().replace(day=1)
+    version = lambda r: (r.changed_on or datetime.date.min, r.loaded_at)
+    parsed = parse_complaint_dump(dump.where("loaded_at is not null").distinct())
+    bad = Counter(month(r) for r in prep.split_quarantine(prep.with_quarantine_reasons(parsed))[1].collect())
+    want, latest = [], {}
+    for m in sorted({month(r) for r in rows}):
+        here, known, newest = [r for r in rows if month(r) == m], dict(latest), {}
+        for r in here:
+            newest[r.CMPLID] = max(newest.get(r.CMPLID, version(r)), version(r))
+            latest[r.CMPLID] = max(latest.get(r.CMPLID, version(r)), version(r))
+        new, corrected = sum(i not in known for i in newest), sum(i in known and v > known[i] for i, v in newest.items())
+        want.append((m, len(here), len(here) - len(set(here)), bad[m], len(newest), new, corrected, len(newest) - new - corrected, len(latest)))
+    assert sorted(map(tuple, jobs.delivery_audit(spark, folder).collect())) == want
+    assert want[-1][-1] == prep.latest_versions(dump).count()
+
+
 def test_backtest_scores_only_earlier_complaints(spark, sf001):
     got = jobs.verdict_backtest(spark, sf001).cache()
     extract, families = (read_table(spark, sf001, name) for name in ("complaint_extract", "component_families"))

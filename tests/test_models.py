@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from autorisk.operators import kmeans, narratives
-from autorisk.plans import clustering, reports, text
+from autorisk.operators import kmeans, language, narratives
+from autorisk.plans import clustering, profiling, reports, scoring, text
 
 
 def _points(spark, coords, labels=None):
@@ -140,3 +140,80 @@ def test_near_duplicate_narratives_ignore_only_form(spark):
     rows = [(1, "Brake failed!"), (2, "brake  FAILED"), (3, "Brake failed!"), (4, "brake failed 2"), (5, None), (6, "...")]
     got = narratives.same_but_for_form(spark.createDataFrame(rows, "CMPLID long, CDESCR string")).collect()
     assert [tuple(r) for r in got] == [("Brake failed!", 2, 3, 1)]
+
+
+def test_language_is_the_same_in_place_and_by_join(spark):
+    """Made-up snippets of three languages, with odd texts to label."""
+    samples = [("en", "the house is on the hill"), ("es", "la casa de la montaña"), ("fr", "la maison est sur la colline"), ("en", "this is the end")]
+    model, langs = language.train(spark.createDataFrame(samples, "lang string, clean_text string"))
+    texts = ["the hill is on the house", "la casa de la casa", "est sur la maison", "qqq zzz xxx", "the the the " * 500, "two words", "", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, body string")
+    held, joined = ({r.id: r.lang for r in language.predict(frame, model, langs, "id", "body", most_held=n).collect()} for n in (10**6, 0))
+    assert held == joined and [held[n] for n in (0, 1, 2, 4, 5, 6)] == ["en", "es", "fr", "en", "unknown", "unknown"]
+
+
+def test_stems_replace_listed_tokens_only(spark):
+    stems = spark.createDataFrame([(f"word{n}s", f"word{n}") for n in range(9000)] + [("lost", None)], "token string, stem string")
+    texts = ["word1s word8999s other word1s", "", "word1 lost"]
+    rows = spark.createDataFrame([(str(n), t) for n, t in enumerate(texts)], "CDESCR string, norm_text string")
+    got = {r.CDESCR: r.stem_text for r in narratives.stem_narratives(rows, stems).collect()}
+    assert got == {"0": "word1 word8999 other word1", "1": "", "2": "word1 lost"}
+
+
+def test_only_spanish_and_english_narratives_stay(spark):
+    rows = spark.createDataFrame([(lang, lang) for lang in ("en", "es", "fr", "unknown")], "CDESCR string, lang string")
+    assert {(r.CDESCR, r.LANG) for r in text.fold_languages(rows).collect()} == {("en", "en"), ("es", "es")}
+
+
+@pytest.fixture(scope="module")
+def segmented(spark, sf0001):
+    """Vehicles with scores, standardised features, segment and subsegment, as one pandas table."""
+    keys = clustering.KEYS
+    table = scoring.vehicle_scores(spark, sf0001).toPandas()
+    for job in (clustering.standardized_features, clustering.assign_clusters, clustering.assign_subclusters):
+        table = table.merge(job(spark, sf0001).toPandas(), on=keys, validate="one_to_one")
+    return table
+
+
+def _z_scores(table, features):
+    x = table[features].astype(float).replace([np.inf, -np.inf], np.nan)
+    x = x.fillna(x.median())
+    return ((x - x.mean()) / x.std(ddof=0).replace(0, np.inf)).to_numpy()
+
+
+def _assert_nearest_mean(x, labels):
+    means = np.array([x[labels == c].mean(axis=0) for c in range(labels.max() + 1)])
+    d = ((x[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
+    assert np.all(d[np.arange(len(x)), labels] <= d.min(axis=1) + 1e-9)
+
+
+def test_features_are_standardized(segmented):
+    assert np.stack(segmented.features) == pytest.approx(_z_scores(segmented, clustering.CLUSTER_FEATURES), abs=1e-9)
+
+
+def test_segments_follow_their_means_and_risk(spark, sf0001, segmented):
+    x, labels = np.stack(segmented.features), segmented.cluster_id.to_numpy()
+    _assert_nearest_mean(x, labels)
+    assert segmented.groupby("cluster_id").risk_score.mean().is_monotonic_increasing
+    rows = {r.k: r for r in clustering.clustering_diagnostics(spark, sf0001).collect()}
+    best = [r for r in rows.values() if r.is_best]
+    assert len(best) == 1 and best[0].k == min(k for k, r in rows.items() if r.silhouette_score == max(r.silhouette_score for r in rows.values()))
+    assert best[0].k == len(set(labels)) and best[0].silhouette_score == pytest.approx(_brute_silhouette(x, labels))
+    assert best[0].inertia == pytest.approx(sum(((x[labels == c] - x[labels == c].mean(axis=0)) ** 2).sum() for c in set(labels)))
+    assert {r.k: r.inertia for r in clustering.elbow_curve(spark, sf0001).collect()} == {k: r.inertia for k, r in rows.items()}
+
+
+def test_only_the_lowest_segment_is_split(segmented):
+    low = segmented[segmented.cluster_id == 0]
+    assert (segmented[segmented.cluster_id != 0].subcluster == -1).all()
+    if len(low) < clustering.MIN_SPLIT:
+        assert (low.subcluster == -1).all()
+    else:
+        _assert_nearest_mean(_z_scores(low, clustering.SUBCLUSTER_FEATURES), low.subcluster.to_numpy())
+
+
+def test_summary_shares_are_those_of_the_exploratory_scores(spark, sf0001):
+    decisions = [r.decision for r in profiling.exploratory_scores(spark, sf0001).select("decision").collect()]
+    rows = clustering.analysis_summary(spark, sf0001).collect()
+    assert {r.decision: r.share for r in rows} == pytest.approx({d: decisions.count(d) / len(decisions) for d in set(decisions)})
+    assert {r.vehicles for r in rows} == {len(decisions)} and len({(r.best_k, r.best_silhouette) for r in rows}) == 1
