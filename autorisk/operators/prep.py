@@ -136,9 +136,12 @@ def version_key(ldate_text: Column, loaded_at: Column) -> Column:
                     loaded_at.cast("timestamp").alias("t"))
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per CMPLID: its latest version, all stored columns unchanged.
 
+    With ``by``, columns that follow from the id and come first in the result, rows already
+    distributed by them are not moved again.
+
     An associative, idempotent merge: merging deliveries in any order or
     grouping, or merging the same delivery twice, gives the same table.
     """
@@ -146,5 +149,5 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in cols if c != "CMPLID"])
     # Versions that tie on change date and load time are settled by their values, so reruns agree.
     version = F.struct(version_key(F.col("LDATE"), F.col("loaded_at")).alias("at"), payload.alias("row"))
-    out = rows.groupBy("CMPLID").agg(F.max(version).alias("_v"))
-    return out.select(*[F.col("CMPLID") if c == "CMPLID" else F.col(f"_v.row.{c}").alias(c) for c in cols])
+    out = rows.groupBy(*(by or []), "CMPLID").agg(F.max(version).alias("_v"))
+    return out.select(*(by or []), *[F.col("CMPLID") if c == "CMPLID" else F.col(f"_v.row.{c}").alias(c) for c in cols])

@@ -105,6 +105,33 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     assert sorted(rerun.collect()) == sorted(again.collect())
 
 
+def test_streams_rewrite_only_what_a_batch_touches(spark):
+    root = tempfile.mkdtemp(prefix="slices-")
+    rows = [{"CMPLID": n, "ODINO": n, "LDATE": "20240105", "MAKETXT": "A", "MODELTXT": "M", "YEARTXT": "2015", "CRASH": "Y",
+             "loaded_at": T0} for n in range(40)]
+    corrected = {**rows[25], "LDATE": "20240301", "MAKETXT": "B", "loaded_at": T0.replace(month=3)}
+    counts = None
+    for name, delivery in (("first", rows), ("second", [corrected, {**rows[3], "LDATE": "20230101"}, {**rows[0], "CMPLID": 40}])):
+        _delivery(spark, name, delivery).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        before = {r.slice: r.folder for r in (store.read_current(spark, f"{root}/table") or spark.createDataFrame([], "slice long, folder string")).collect()}
+        counts = ingest.stream_vehicle_counts(spark, f"{root}/source", f"{root}/table", f"{root}/counts", f"{root}/checkpoint", slice_ids=10)
+    after = {r.slice: r.folder for r in store.read_current(spark, f"{root}/table").collect()}
+    assert {n for n in after if after[n] != before.get(n)} == {0, 2, 4}
+    assert {(r.MAKETXT, r.complaints, r.crashes, r.last_loaded_at) for r in counts.collect()} == {
+        ("A", 40, 40, T0), ("B", 1, 1, T0.replace(month=3))}
+
+
+def test_late_and_repeated_requests_count_in_their_own_hour(spark):
+    root = tempfile.mkdtemp(prefix="hours-")
+    at = lambda day, hour: datetime.datetime(2024, 5, day, hour, 30)
+    # Made-up requests: (id, session, time); the second delivery repeats one and brings a late one.
+    for delivery in ([(1, "s", at(1, 9)), (2, "s", at(1, 9)), (3, "t", at(2, 9))], [(1, "s", at(1, 9)), (4, "u", at(1, 9)), (5, "u", at(3, 0))]):
+        frame = spark.createDataFrame(delivery, "request_id long, session_id string, requested_at timestamp_ntz").withColumn("kind", F.lit("lookup"))
+        frame.coalesce(1).write.mode("append").parquet(f"{root}/source")
+        counts = ingest.stream_request_counts_hourly(spark, f"{root}/source", f"{root}/seen", f"{root}/counts", f"{root}/checkpoint")
+    assert {(r.hour.day, r.hour.hour, r.requests, r.sessions) for r in counts.collect()} == {(1, 9, 3, 2), (2, 9, 1, 1), (3, 0, 1, 1)}
+
+
 def test_versioned_table_reads_newest_complete_version(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
     assert store.read_current(spark, root) is None
