@@ -35,6 +35,7 @@ def oracle_queries() -> dict[str, str]:
         "risk_profile_axes": r.RISK_PROFILE_AXES_SQL,
         "family_share_rows": r.FAMILY_SHARE_ROWS_SQL,
         "vehicle_catalog": r.VEHICLE_CATALOG_SQL,
+        "upcoming_failures": r.UPCOMING_FAILURES_SQL,
         "serve_app_requests": r.SERVE_APP_REQUESTS_SQL,
         "component_frequencies": s.COMPONENT_FREQUENCIES_SQL,
         "family_shares_by_make": s.FAMILY_SHARES_BY_MAKE_SQL,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from autorisk.plans.sql_scoring import VEHICLE_AGGREGATES_SQL, VEHICLE_SCORES_SQL
+from autorisk.plans.sql_scoring import CLEAN_COMPLAINTS_SQL, VEHICLE_AGGREGATES_SQL, VEHICLE_SCORES_SQL
 
 _KEYS = "MAKETXT, MODELTXT, YEARTXT"
 
@@ -303,3 +303,19 @@ SELECT f.request_id, f.kind, f.found,
   CASE WHEN kind = 'brief' THEN coalesce(top.best, []) END AS best_brands
 FROM f LEFT JOIN top ON f.kind = 'brief' AND f.min_complaints = top.min_complaints
 """
+
+UPCOMING_FAILURES_SQL = f"""
+WITH windows AS (
+  SELECT MAKETXT, MODELTXT, a.age, compdesc_lvl1, MILES
+  FROM ({CLEAN_COMPLAINTS_SQL}) c JOIN (SELECT unnest(range(0, 1000))::INT AS age) a ON a.age < c.AGE AND c.AGE <= a.age + 3
+), counts AS (
+  SELECT MAKETXT, MODELTXT, age, compdesc_lvl1, count(*) AS complaints, median(MILES) AS median_miles FROM windows GROUP BY ALL
+), everywhere AS (
+  SELECT age, compdesc_lvl1, count(*) / sum(count(*)) OVER (PARTITION BY age) AS share_all
+  FROM windows GROUP BY age, compdesc_lvl1
+)
+SELECT MAKETXT, MODELTXT, c.age, c.compdesc_lvl1, complaints, complaints / sum(complaints) OVER w AS share, share_all, median_miles,
+  row_number() OVER (w ORDER BY complaints DESC, c.compdesc_lvl1) AS position
+FROM counts c JOIN everywhere e ON c.age = e.age AND c.compdesc_lvl1 = e.compdesc_lvl1
+WINDOW w AS (PARTITION BY MAKETXT, MODELTXT, c.age)
+"""

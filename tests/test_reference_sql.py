@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from autorisk.plans import oracles, prepare, profiling, reports, scoring
+from autorisk.plans import advice, oracles, prepare, profiling, reports, scoring
 from compare import assert_same_rows
 
 JOBS = {
@@ -21,6 +21,7 @@ JOBS = {
         "component_frequencies", "family_shares_by_make", "numeric_summary", "measure_histograms",
         "exploratory_scores", "incident_rates", "issues_by_make", "language_shares", "measure_correlations",
         "risk_correlation_ranking"]},
+    "upcoming_failures": advice.upcoming_failures,
     **{name: getattr(prepare, name) for name in [
         "parse_complaint_dump", "column_null_profile", "duplicate_report", "scope_and_dedup_complaints",
         "dedup_narratives", "oldest_complaints", "narrative_batches", "write_prepared_csv",
@@ -39,7 +40,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["clean_complaints", "vehicle_scores", "brand_ranking", "scope_and_dedup_complaints",
                                   "raw_to_vehicle_scores", "exploratory_scores", "lookup_vehicle",
-                                  "quarantine_bad_complaints", "measure_histograms", "upsert_complaint_versions"])
+                                  "quarantine_bad_complaints", "measure_histograms", "upsert_complaint_versions",
+                                  "upcoming_failures"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     """The odd tables carry nulls, repeated rows and repeated keys."""
     assert_same_rows(JOBS[name](spark, odd_dir), odd_dir, oracles.oracle_queries()[name])
