@@ -16,16 +16,19 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
-from autorisk.llm.logistic import fit_logistic, sigmoid
+from autorisk.llm.logistic import sigmoid
 from autorisk.llm.tables import key_columns, stored
 
-#: Labelled texts from which the voters are made, and documents from which the classifier learns.
+#: Labelled texts from which the voters are made.
 MOST_LABELLED = 20_000
-MOST_TRAINING = 50_000
-MOST_CLUES = 1000
 BEGINNINGS = (4, 5, 6)
+#: Penalty on squared coefficients, against the summed loss of all documents.
+RIDGE = 0.1
 #: A beginning that a text has at least so often is a clue of its own.
 OFTEN = 3
 #: Words, each length of beginnings and of frequent ones vote apart; so do clues that some clean text has.
@@ -62,7 +65,10 @@ def _count_clues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _clues(labelled: DataFrame) -> dict[str, bool]:
-    """Words and beginnings that occur in toxic texts too often for chance, and whether any clean text has them."""
+    """Words and beginnings that occur in toxic texts too often for chance, and whether any clean text has them.
+
+    They come from MOST_LABELLED texts at most, so the driver can hold them.
+    """
     sizes = dict(labelled.groupBy(F.col("toxic").cast("boolean")).count().collect())
     if not sizes.get(True) or not sizes.get(False):
         return {}
@@ -74,10 +80,13 @@ def _clues(labelled: DataFrame) -> dict[str, bool]:
     surprise = n * (share * F.log(share / rate) + other)
     # As many clues are tried as there are rows; the surprise must outweigh that.
     clear = counts.where((F.col("toxic") > 0) & (share > max(0.9, rate))).withColumn("surprise", F.round(surprise, 6)).where(F.col("surprise") > math.log(counts.count()) + 5)
-    return {r["clue"]: r["clean"] > 0 for r in clear.orderBy(F.desc("surprise"), "clue").limit(MOST_CLUES).collect()}
+    return {r["clue"]: r["clean"] > 0 for r in clear.orderBy(F.desc("surprise"), "clue").collect()}
 
 
-def _find(clues: list[str]):
+def _find(clues: dict[str, bool]):
+    """For mapInArrow: replaces the text by the numbers of its clues and the votes they cast, a bit for each voter."""
+    voters = [_voter(*clue) for clue in clues.items()]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {clue: k for k, clue in enumerate(clues)}
         automaton = ahocorasick.Automaton()
@@ -98,7 +107,8 @@ def _find(clues: list[str]):
         for batch in batches:
             found = [hits(plain(t.as_py())) if clues else [] for t in batch.column("text")]
             kept = [c for c in batch.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.list_(pa.int64()))], [*kept, "clues"])
+            votes = [sum(1 << v for v in {voters[k] for k in ks}) for ks in found]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.list_(pa.int64())), pa.array(votes, pa.int32())], [*kept, "clues", "votes"])
 
     return run
 
@@ -145,9 +155,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score) for every row of `documents` (doc_id, text, held_out).
 
     `labels` (doc_id, toxic) are used only for documents that are not held out, and of
-    these at most MOST_LABELLED, the first by hash.  The voters know the MOST_CLUES clues that
-    stand out most, and the classifier learns from about MOST_TRAINING documents, labelled by
-    the label model; all documents are scored.  The score, from 0 to 1, depends on
+    these at most MOST_LABELLED, the first by hash.  The classifier learns from all documents
+    that are not held out, labelled by the label model; all documents are scored.  The score, from 0 to 1, depends on
     the text alone.  Null and empty texts have no clues and get the lowest score; a
     null held_out counts as held out.  Rows that repeat an id are scored each by its own
     text; a column row_key is kept.  Without labels of both kinds, every document has
@@ -161,14 +170,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = stored(rows.join(F.broadcast(chosen), "doc_id").where("text is not null").select("text", "toxic").distinct(), "labelled_texts")
     clues = _clues(labelled)
     kinds = ", ".join(f"{c} {documents.schema[c].dataType.simpleString()}" for c in ids)
-    found = stored(rows.mapInArrow(_find(list(clues)), f"{kinds}, held_out boolean, clues array<long>"), "found")
+    found = stored(rows.mapInArrow(_find(clues), f"{kinds}, held_out boolean, clues array<long>, votes int"), "found")
     if not clues:
         return found.select(*ids, "held_out", F.lit(0.0).alias("score"))
 
-    voters = [_voter(*clue) for clue in clues.items()]
-    voter_of = F.array(*map(F.lit, voters))
-    mask = F.aggregate("clues", F.lit(0), lambda bits, k: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1), F.get(voter_of, k.cast("int")))))
-    found = found.withColumn("votes", mask)
     # Three rows for each of 2^VOTERS combinations at most.
     tally = found.join(F.broadcast(chosen), "doc_id", "left").groupBy("votes", F.col("toxic").cast("int").alias("label")).count().collect()
     combinations = sorted({r["votes"] for r in tally})
@@ -178,12 +183,16 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     votes = np.array([[c >> k & 1 for k in range(VOTERS)] for c in combinations], dtype=float)
     chance = dict(zip(combinations, label_model(votes, counts[:, 2], counts[:, :2])))
 
-    every = max(1, found.count() // MOST_TRAINING)
-    sample = found.where((~F.col("held_out")) & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).groupBy("clues", "votes").count().orderBy("clues").collect()
-    x = np.zeros((len(sample), len(clues)))
-    for k, r in enumerate(sample):
-        x[k, r["clues"]] = 1
-    beta = fit_logistic(x, np.array([chance[r["votes"]] for r in sample]), np.array([r["count"] for r in sample], dtype=float), ridge=0.1)
-    weights = F.array(*(F.lit(float(b)) for b in beta[:-1]))
-    total = F.aggregate("clues", F.lit(float(beta[-1])), lambda sum_, k: sum_ + F.get(weights, k.cast("int")))
-    return found.select(*ids, "held_out", (1 / (1 + F.exp(-total))).alias("score"))
+    # Documents with the same clues are one training row; its two labels weigh what the label model gives them.
+    spark = documents.sparkSession
+    chances = spark.createDataFrame([(c, float(p)) for c, p in chance.items()], "votes int, chance double")
+    alike = found.where("not held_out").groupBy("clues", "votes").count().join(F.broadcast(chances), "votes")
+    label = F.explode(F.array(*[F.struct(F.lit(y).alias("label"), (F.col("count") * p).alias("weight"))
+                                for y, p in ((1.0, F.col("chance")), (0.0, 1 - F.col("chance")))])).alias("l")
+    known = CountVectorizerModel.from_vocabulary([str(k) for k in range(len(clues))], "names", "features")
+    names = F.col("clues").cast("array<string>")
+    training = known.transform(stored(alike.select(names.alias("names"), label).select("names", "l.*"), "training"))
+    total = training.agg(F.sum("weight")).first()[0]
+    model = LogisticRegression(weightCol="weight", regParam=RIDGE / total, standardization=False, maxIter=200, tol=1e-9).fit(training)
+    scored = model.transform(known.transform(found.withColumn("names", names)))
+    return scored.select(*ids, "held_out", F.round(vector_to_array("probability")[1], 9).alias("score"))
