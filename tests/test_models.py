@@ -152,6 +152,26 @@ def test_language_is_the_same_in_place_and_by_join(spark):
     assert held == joined and [held[n] for n in (0, 1, 2, 4, 5, 6)] == ["en", "es", "fr", "en", "unknown", "unknown"]
 
 
+def test_a_filter_on_the_language_does_not_repeat_its_detection(spark):
+    """Made-up snippets; the filtered plan must not hold a copy of the scoring for each use of its result."""
+    model, langs = language.train(spark.createDataFrame([("en", "the house"), ("es", "la casa")], "lang string, clean_text string"))
+    texts = spark.createDataFrame([("a", "the house of the house"), ("b", "la casa de la casa")], "CDESCR string, norm_text string")
+    detected = language.predict(texts, model, langs, "CDESCR", "norm_text")
+    kept = text.fold_languages(detected)
+    assert {(r.CDESCR, r.LANG) for r in kept.collect()} == {("a", "en"), ("b", "es")}
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_stop_words_may_be_missing_or_repeated(spark):
+    rows = spark.createDataFrame([("a", "the car of the year"), ("b", ""), ("c", None)], "CDESCR string, clean_text string")
+    kept = lambda *words: [tuple(r) for r in narratives.normalize_narratives(
+        rows, spark.createDataFrame([(w,) for w in words], "word string")).orderBy("CDESCR").collect()]
+    assert kept("The", "the", None, "of")[:2] == [("a", "car year", 2), ("b", "", 0)]
+    assert kept()[0] == ("a", "the car of the year", 5)
+    plan = narratives.normalize_narratives(rows, spark.createDataFrame([(f"word{n}",) for n in range(50)], "word string"))
+    assert "INSET" in plan._jdf.queryExecution().optimizedPlan().toString()  # looked up by hash, not one after another
+
+
 def test_stems_replace_listed_tokens_only(spark):
     stems = spark.createDataFrame([(f"word{n}s", f"word{n}") for n in range(9000)] + [("lost", None)], "token string, stem string")
     texts = ["word1s word8999s other word1s", "", "word1 lost"]
