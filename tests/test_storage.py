@@ -121,6 +121,27 @@ def test_streams_rewrite_only_what_a_batch_touches(spark):
         ("A", 40, 40, T0), ("B", 1, 1, T0.replace(month=3))}
 
 
+def test_streams_write_each_delivery_once(spark):
+    root = tempfile.mkdtemp(prefix="additions-")
+    # Made-up complaints: each delivery corrects one complaint in every slice and moves the vehicle's newest one.
+    rows = [{"CMPLID": n, "ODINO": n, "LDATE": "20240105", "MAKETXT": "A", "MODELTXT": "M", "YEARTXT": "2015", "CRASH": "Y",
+             "loaded_at": T0.replace(minute=n)} for n in range(40)]
+    second = [{**rows[n], "LDATE": "20240301", "MAKETXT": "B", "loaded_at": T0.replace(month=3)} for n in (9, 19, 29, 39)]
+    third = [{**second[3], "LDATE": "20240401", "CRASH": "N", "MAKETXT": "A", "loaded_at": T0.replace(day=2)}, *second[:3]]
+    got = []
+    for name, delivery in (("first", rows), ("second", second), ("third", third)):
+        _delivery(spark, name, delivery).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        counts = ingest.stream_vehicle_counts(spark, f"{root}/source", f"{root}/table", f"{root}/counts", f"{root}/checkpoint", slice_ids=10)
+        got.append({(r.MAKETXT, r.complaints, r.crashes, r.last_loaded_at) for r in counts.collect()})
+    assert got == [{("A", 40, 40, T0.replace(minute=39))},
+                   {("A", 36, 36, T0.replace(minute=38)), ("B", 4, 4, T0.replace(month=3))},
+                   {("A", 37, 36, T0.replace(day=2)), ("B", 3, 3, T0.replace(month=3))}]
+    table = ingest.ingest_complaints(spark, f"{root}/source", f"{root}/ingested", f"{root}/ingesting", slice_ids=10)
+    assert sorted(ingest.vehicle_counts(table).collect()) == sorted(counts.collect())
+    files = spark.read.option("recursiveFileLookup", "true")
+    assert [files.parquet(f"{root}/{stored}/slices").count() for stored in ("table", "ingested")] == [48, 48]
+
+
 def test_late_and_repeated_requests_count_in_their_own_hour(spark):
     root = tempfile.mkdtemp(prefix="hours-")
     at = lambda day, hour: datetime.datetime(2024, 5, day, hour, 30)
