@@ -46,13 +46,6 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     return version_periods(deliveries).where("valid_to is null").select(*RAW_COLUMNS, *LOAD_COLUMNS)
 
 
-def in_months(periods: DataFrame, months: Column) -> DataFrame:
-    """One row for each month of the array `months` at whose end the version was valid, in `delivery_month`."""
-    first, replaced = F.trunc("valid_from", "month"), F.trunc("valid_to", "month")
-    valid = F.filter("_months", lambda m: (m >= first) & (F.col("valid_to").isNull() | (m < replaced)))
-    return periods.withColumn("_months", months).withColumn("delivery_month", F.explode(valid)).drop("_months")
-
-
 def audit_deliveries(judged: DataFrame) -> DataFrame:
     """Per delivery month: its rows, what they did to the table of complaints, and that table's size.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from autorisk.operators.stats import with_statistics
+from autorisk.operators.stats import scalar_struct
 from autorisk.sources.raw import LOAD_COLUMNS, RAW_COLUMNS
 from autorisk.functions.text import parse_yyyymmdd, null_tokens
 
@@ -59,24 +59,28 @@ def with_age(parsed: DataFrame) -> DataFrame:
     return df.withColumn("AGE", (F.col("FAILDATE") - F.col("YEARTXT")).cast("double"))
 
 
+def with_age_in_range(scoped: DataFrame) -> DataFrame:
+    """The complaints whose model and failure years are kept, with AGE at least 0."""
+    lo, hi = YEAR_RANGE
+    df = with_age(scoped)
+    df = df.where(F.col("YEARTXT").between(lo, hi) & F.col("FAILDATE").between(lo, hi))
+    return df.where(F.col("AGE") >= -1).withColumn("AGE", F.abs(F.col("AGE")))
+
+
 def scope_and_dedup(parsed: DataFrame, scope_lists: DataFrame) -> DataFrame:
     """Scoped, aged, mean-imputed complaints with one record per exact narrative."""
     return age_and_dedup(scope(parsed, scope_lists))
 
 
-def age_and_dedup(scoped: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """What `scope_and_dedup` does after scoping; with `by`, within each snapshot."""
-    lo, hi = YEAR_RANGE
-    df = with_age(scoped)
-    df = df.where(F.col("YEARTXT").between(lo, hi) & F.col("FAILDATE").between(lo, hi))
-    df = df.where(F.col("AGE") >= -1).withColumn("AGE", F.abs(F.col("AGE")))
-    df, mean = with_statistics(df, by or [], miles=F.avg("MILES"))
-    df = df.withColumns({"MILES": F.coalesce(F.col("MILES"), mean["miles"]),
+def age_and_dedup(scoped: DataFrame) -> DataFrame:
+    """What `scope_and_dedup` does after scoping."""
+    df = with_age_in_range(scoped)
+    df = df.withColumns({"MILES": F.coalesce(F.col("MILES"), scalar_struct(df, miles=F.avg("MILES"))["miles"]),
                          "COMPDESC_len": component_length(F.col("COMPDESC"))})
-    return keep_one_per_narrative(df, PREPARED_COLUMNS, by=by)
+    return keep_one_per_narrative(df, PREPARED_COLUMNS)
 
 
-def keep_one_per_narrative(df: DataFrame, columns: list[str], copies: bool = False, by: list[str] | None = None) -> DataFrame:
+def keep_one_per_narrative(df: DataFrame, columns: list[str], copies: bool = False) -> DataFrame:
     """One row per non-null exact narrative, the record with the most specific component.
 
     Records that tie on every preference (copies with different contents) are
@@ -87,9 +91,9 @@ def keep_one_per_narrative(df: DataFrame, columns: list[str], copies: bool = Fal
     aggs = [F.min(F.struct(preference.alias("first"), payload.alias("row"))).alias("_kept")]
     if copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = df.where(F.col("CDESCR").isNotNull()).groupBy(*(by or []), "CDESCR").agg(*aggs)
+    out = df.where(F.col("CDESCR").isNotNull()).groupBy("CDESCR").agg(*aggs)
     extra = ["copies"] if copies else []
-    return out.select(*(by or []), *[F.col("CDESCR") if c == "CDESCR" else F.col(f"_kept.row.{c}").alias(c) for c in columns], *extra)
+    return out.select(*[F.col("CDESCR") if c == "CDESCR" else F.col(f"_kept.row.{c}").alias(c) for c in columns], *extra)
 
 
 def dedup_narratives(parsed: DataFrame) -> DataFrame:

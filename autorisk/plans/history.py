@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from autorisk.operators import brands, cleaning, history, prep, reports, vehicles
+from autorisk.operators import brands, cleaning, history, prep, reports, snapshots, vehicles
 from autorisk.operators.stats import materialize
 from autorisk.sources import store
 from autorisk.sources.raw import parse_complaint_dump
@@ -38,23 +38,21 @@ def scores_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle scores as they stood after every monthly delivery, from the versions valid at the time.
 
     All months are scored in one plan: a version counts in every month at whose end it was
-    valid, and each statistic is taken within its month.  Narratives only tell records apart
-    here, so their hashes are copied to the months instead of the texts.  The scores are
-    stored until another delivery arrives.
+    valid, and each statistic is taken within its month.  Versions are not copied to their
+    months (see `operators.snapshots`), and narratives, which only tell records apart here,
+    are replaced by their hashes.  The scores are stored until another delivery arrives.
     """
     root = store.table_root(spark, data_dir, "scores_by_delivery", ["complaint_dump", "scope_lists", "component_families"])
     if (current := store.read_current(spark, root)) is not None:
         return current
-    dump = read_table(spark, data_dir, "complaint_dump")
-    families = read_table(spark, data_dir, "component_families")
-    month = ["delivery_month"]
-    typed = parse_complaint_dump(history.version_periods(dump), keep=["valid_from", "valid_to"]).withColumn("CDESCR", F.sha2("CDESCR", 256))
-    scoped = materialize(prep.scope(typed, read_table(spark, data_dir, "scope_lists")).select(
-        *[c for c in prep.PREPARED_COLUMNS if c not in ("AGE", "COMPDESC_len")], "LDATE", "loaded_at", "valid_from", "valid_to"))
-    monthly = history.in_months(scoped, delivery_months(spark, data_dir))
-    prepared = materialize(prep.age_and_dedup(monthly, by=month).drop("CDESCR"))
-    clean = cleaning.clean_complaints(prepared, families, by=month)
-    store.write_version(vehicles.vehicle_scores(vehicles.vehicle_aggregates(clean, by=month), families, by=month), root)
+    families, months = read_table(spark, data_dir, "component_families"), delivery_months(spark, data_dir)
+    typed = parse_complaint_dump(history.version_periods(read_table(spark, data_dir, "complaint_dump")), keep=["valid_from", "valid_to"])
+    scoped = prep.with_age_in_range(prep.scope(typed, read_table(spark, data_dir, "scope_lists")))
+    ranged = snapshots.in_month_ranges(scoped.withColumn("CDESCR", F.unhex(F.sha2("CDESCR", 256))), months)
+    unused = ("FAILDATE", "PROD_TYPE", "MEDICAL_ATTN", "VEHICLES_TOWED_YN", "COMPDESC_len")
+    stored = materialize(ranged.select(*[c for c in prep.PREPARED_COLUMNS if c not in unused], "LDATE", "loaded_at", *snapshots.RANGE))
+    aggregates = snapshots.vehicle_aggregates(stored, families, months)
+    store.write_version(vehicles.vehicle_scores(aggregates, families, by=["delivery_month"]), root)
     return store.read_current(spark, root)
 
 
