@@ -70,6 +70,17 @@ def test_latest_versions_ignore_merge_order_and_repeats(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_only_complaints_with_several_versions_are_put_in_order(spark, monkeypatch):
+    """Made-up rows: one id has a single version, one has copies, one ties with itself, and one is missing."""
+    row = lambda cmplid, make, date="20240105": {"CMPLID": cmplid, "ODINO": 1, "LDATE": date, "MAKETXT": make, "loaded_at": T0}
+    rows = _delivery(spark, "jan", [row(1, "ONE"), row(2, "COPY"), row(2, "COPY"), row(3, "A"), row(3, "B"), row(3, "OLD", "20240104"),
+                                    row(None, "X"), row(None, "Y")])
+    want, moved, latest = prep.latest_versions(rows).collect(), [], prep.latest_versions
+    monkeypatch.setattr(prep, "latest_versions", lambda rows: moved.append(rows.count()) or latest(rows))
+    key = lambda row: (row.CMPLID or 0, row.MAKETXT)
+    assert sorted(prep.latest_stored_versions(rows).collect(), key=key) == sorted(want, key=key) and moved == [7]
+
+
 def test_quarantine_reasons(spark):
     raw = _raw_rows(spark, [
         {"CMPLID": 1, "MAKETXT": "nan", "MODELTXT": "X", "YEARTXT": "2015", "COMPDESC": "UNKNOWN:X"},
