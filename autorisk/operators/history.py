@@ -6,14 +6,21 @@ one has a period, from the time it was loaded to the time a later one replaced i
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autorisk.functions.text import null_tokens, parse_yyyymmdd
 from autorisk.operators.prep import version_key
+from autorisk.operators.stats import materialize
 from autorisk.operators.vehicles import KEYS
 from autorisk.sources.raw import LOAD_COLUMNS, RAW_COLUMNS
 
+#: Ties that are sent to every task; more are shuffled.
+BROADCAST_TIES = 1_000_000
+
 
 def version_periods(deliveries: DataFrame) -> DataFrame:
     """Every version of every complaint that was its latest, with valid_from, valid_to and changed.
@@ -32,15 +39,54 @@ def version_periods(deliveries: DataFrame) -> DataFrame:
     candidate = F.min(F.struct(age.alias("age"), F.struct(*stored).alias("row"))).alias("version")
     loads = deliveries.groupBy("CMPLID", F.col("loaded_at").alias("valid_from")).agg(candidate)
     by_load = Window.partitionBy("CMPLID").orderBy("valid_from")
-    youngest = F.min("version.age").over(by_load.rowsBetween(Window.unboundedPreceding, -1))
-    latest = loads.withColumn("youngest", youngest).where(F.col("youngest").isNull() | (F.col("version.age") <= F.col("youngest")))
-    latest = latest.withColumns({"valid_to": F.lead("valid_from").over(by_load), "old": F.lag("version").over(by_load)})
+    latest = _with_periods(loads).withColumn("old", F.lag("version").over(by_load))
     differs = [F.when(~F.col(f"version.row.{c}").eqNullSafe(F.col(f"old.row.{c}")), F.lit(c)) for c in RAW_COLUMNS if c != "CMPLID"]
     changed = F.when(F.col("old").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
     rows = [F.col(c) if c == "CMPLID" else F.col(f"version.row.{c}").alias(c) for c in RAW_COLUMNS + LOAD_COLUMNS]
     return latest.select(*rows, "valid_from", "valid_to", changed.alias("changed"))
 
 
+def _with_periods(loads: DataFrame) -> DataFrame:
+    """Of one `version` for each complaint and valid_from, those that were its latest, with valid_to."""
+    by_load = Window.partitionBy("CMPLID").orderBy("valid_from")
+    youngest = F.min("version.age").over(by_load.rowsBetween(Window.unboundedPreceding, -1))
+    latest = loads.withColumn("youngest", youngest).where(F.col("youngest").isNull() | (F.col("version.age") <= F.col("youngest")))
+    return latest.withColumn("valid_to", F.lead("valid_from").over(by_load)).drop("youngest")
+
+
+def without_lost_ties(deliveries: DataFrame) -> DataFrame:
+    """The deliveries without versions that tie with another in change date and load time, and lose.
+
+    They are settled as in `version_periods`, by all stored columns.  What is left can be cut to
+    the columns that a job needs.  Only ids, times and hashes are moved to find the ties, which are few.
+    """
+    stored = [c for c in RAW_COLUMNS + LOAD_COLUMNS if c != "CMPLID"]
+    key = {"_id": F.col("CMPLID"), "_load": F.col("loaded_at"), "_change": parse_yyyymmdd(null_tokens(F.col("LDATE")))}
+    digest = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in stored])
+    keyed = deliveries.withColumns(key | {"_digest": digest})
+    ties = materialize(keyed.groupBy(*key).agg(F.min("_digest").alias("a"), F.max("_digest").alias("b")).where("a <> b").select(*key))
+    n = ties.count()
+    if not n:
+        return deliveries
+    sent = F.broadcast if n <= BROADCAST_TIES else lambda df: df
+    same = lambda other: reduce(and_, [keyed[c].eqNullSafe(other[c]) for c in key])
+    first = keyed.join(sent(ties), same(ties), "left_semi").groupBy(*key).agg(F.min(F.struct(F.struct(*stored), "_digest"))["_digest"].alias("_first"))
+    lost = keyed.join(sent(first), same(first), "left").where("_first is null or _first = _digest")
+    return lost.select(*[deliveries[c] for c in deliveries.columns])
+
+
+def typed_periods(typed: DataFrame) -> DataFrame:
+    """The versions of `version_periods` with any typed columns, among them CMPLID, LDATE and loaded_at.
+
+    typed: rows of `without_lost_ties`.  They are moved once, and then lie as both steps need them.
+    """
+    age = -F.coalesce(F.unix_date("LDATE"), F.lit(-(1 << 31))).cast("long")
+    row = F.struct(*[c for c in typed.columns if c != "CMPLID"])
+    loads = typed.repartition("CMPLID").groupBy("CMPLID", F.col("loaded_at").alias("valid_from")).agg(
+        F.min(F.struct(age.alias("age"), row.alias("row"))).alias("version"))
+    return _with_periods(loads).select("CMPLID", "version.row.*", "valid_from", "valid_to")
+
+
 def current_versions(deliveries: DataFrame) -> DataFrame:
     """The latest version of every complaint, ties settled as in `version_periods`."""
     return version_periods(deliveries).where("valid_to is null").select(*RAW_COLUMNS, *LOAD_COLUMNS)

@@ -39,18 +39,20 @@ def scores_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All months are scored in one plan: a version counts in every month at whose end it was
     valid, and each statistic is taken within its month.  Versions are not copied to their
-    months (see `operators.snapshots`), and narratives, which only tell records apart here,
-    are replaced by their hashes.  The scores are stored until another delivery arrives.
+    months (see `operators.snapshots`).  Before any row is moved it is cut to the columns that
+    scoring needs, and narratives, which only tell records apart here, are replaced by their
+    hashes.  The scores are stored until another delivery arrives.
     """
     root = store.table_root(spark, data_dir, "scores_by_delivery", ["complaint_dump", "scope_lists", "component_families"])
     if (current := store.read_current(spark, root)) is not None:
         return current
     families, months = read_table(spark, data_dir, "component_families"), delivery_months(spark, data_dir)
-    typed = parse_complaint_dump(history.version_periods(read_table(spark, data_dir, "complaint_dump")), keep=["valid_from", "valid_to"])
-    scoped = prep.with_age_in_range(prep.scope(typed, read_table(spark, data_dir, "scope_lists")))
-    ranged = snapshots.in_month_ranges(scoped.withColumn("CDESCR", F.unhex(F.sha2("CDESCR", 256))), months)
-    unused = ("FAILDATE", "PROD_TYPE", "MEDICAL_ATTN", "VEHICLES_TOWED_YN", "COMPDESC_len")
-    stored = materialize(ranged.select(*[c for c in prep.PREPARED_COLUMNS if c not in unused], "LDATE", "loaded_at", *snapshots.RANGE))
+    unused = ("FAILDATE", "PROD_TYPE", "MEDICAL_ATTN", "VEHICLES_TOWED_YN", "COMPDESC_len", "AGE")
+    columns = [c for c in prep.PREPARED_COLUMNS if c not in unused]
+    typed = parse_complaint_dump(history.without_lost_ties(read_table(spark, data_dir, "complaint_dump")))
+    narrow = typed.withColumn("CDESCR", F.unhex(F.sha2("CDESCR", 256))).select(*columns, "FAILDATE", "LDATE", "loaded_at")
+    scoped = prep.with_age_in_range(prep.scope(history.typed_periods(narrow), read_table(spark, data_dir, "scope_lists")))
+    stored = materialize(snapshots.in_month_ranges(scoped, months).select(*columns, "AGE", "LDATE", "loaded_at", *snapshots.RANGE))
     aggregates = snapshots.vehicle_aggregates(stored, families, months)
     store.write_version(vehicles.vehicle_scores(aggregates, families, by=["delivery_month"]), root)
     return store.read_current(spark, root)

@@ -47,6 +47,20 @@ def test_history_names_changed_columns(spark, sf0001):
     assert [(r.CITY, r.valid_to and r.valid_to.day, r.changed) for r in got] == [("Ab", 2, []), ("AB", None, ["CITY"])]
 
 
+def test_typed_periods_settle_ties_by_all_stored_columns(spark, sf0001):
+    """Made-up ties: equal change date and load time, apart only in columns that are cut away afterwards."""
+    dump = read_table(spark, sf0001, "complaint_dump")
+    some = dump.where("CMPLID % 7 = 0")
+    tied = some.withColumns({"CITY": F.lit(None).cast("string"), "MAKETXT": F.concat(F.lit("Z"), "MAKETXT")})
+    rows = dump.unionByName(tied).unionByName(some.withColumns({"DEALER_ZIP": F.lit("~"), "MILES": F.lit("77")})).cache()
+    kept = ["CMPLID", "MAKETXT", "MILES", "LDATE", "loaded_at"]
+    typed = history.typed_periods(parse_complaint_dump(history.without_lost_ties(rows)).select(*kept))
+    want = parse_complaint_dump(history.version_periods(rows), keep=["valid_from", "valid_to"]).select(*typed.columns)
+    assert Counter(typed.collect()) == Counter(want.collect())
+    moved = typed._jdf.queryExecution().optimizedPlan().toString().partition("Repartition")[0]
+    assert "CDESCR" not in moved and "DEALER_ZIP" not in moved
+
+
 def _close(got, want):
     key = lambda r: tuple(str(v) for v in r if not isinstance(v, float))
     got, want = sorted(map(tuple, got), key=key), sorted(map(tuple, want), key=key)
