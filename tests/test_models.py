@@ -152,6 +152,16 @@ def test_language_is_the_same_in_place_and_by_join(spark):
     assert held == joined and [held[n] for n in (0, 1, 2, 4, 5, 6)] == ["en", "es", "fr", "en", "unknown", "unknown"]
 
 
+def test_language_of_long_texts_between_short_ones(spark):
+    """Made-up texts of more characters than are looked up at once, next to empty and missing ones."""
+    samples = [("en", "the house is on the hill"), ("es", "la casa de la montaña"), ("de", "das haus am berg")]
+    model, langs = language.train(spark.createDataFrame(samples, "lang string, clean_text string"))
+    texts = ["", "das haus am berg", "la casa qué " * (language.HELD_CHARACTERS // 5), None, "the  house on", "", "la casa de", "am berg \U0001f697 das"] * 2
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, body string").coalesce(1)
+    got = {r.id: r.lang for r in language.predict(frame, model, langs, "id", "body").collect()}
+    assert [got[n] for n in range(16) if texts[n] is not None] == ["unknown", "de", "es", "en", "unknown", "es", "de"] * 2
+
+
 def test_a_filter_on_the_language_does_not_repeat_its_detection(spark):
     """Made-up snippets; the filtered plan must not hold a copy of the scoring for each use of its result."""
     model, langs = language.train(spark.createDataFrame([("en", "the house"), ("es", "la casa")], "lang string, clean_text string"))
